@@ -32,6 +32,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, digits)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
@@ -41,6 +43,8 @@ def _norm(v, digits):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -53,6 +57,7 @@ def _norm(v, digits):
 
 
 def rows(frame: pd.DataFrame, digits: int = 6) -> list[tuple]:
+    frame = frame.astype(object).where(frame.notna(), None)
     out = []
     for rec in frame.itertuples(index=False, name=None):
         out.append(tuple(_norm(v, digits) for v in rec))
