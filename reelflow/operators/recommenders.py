@@ -10,7 +10,7 @@ users in growing prefixes. No user is ever paired with all other users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
@@ -179,3 +179,229 @@ def recommend_user_based_with_seen(r: DataFrame, ranked: DataFrame,
         F.col("user_id").alias("neighbor_id"), "movie_id")
     cands = neighbor_walk(r, ranked, rated, None, top_n)
     return order_by_first(cands, top_n)
+
+
+def seed_movies(r: DataFrame, min_rating: int) -> DataFrame:
+    """Each user's seed: the smallest movie id rated at least ``min_rating``."""
+    return (r.where(F.col("rating") >= min_rating).groupBy("user_id")
+            .agg(F.min("movie_id").alias("seed")))
+
+
+def item_walk(seeds: DataFrame, seed_ranked: DataFrame, movies: DataFrame,
+              exclude: DataFrame | None, top_n: int) -> DataFrame:
+    """Rank, per user, every movie of ``movies`` by similarity to the
+    user's seed (descending, ties by movie id descending), zeros included,
+    skipping ``exclude`` pairs; keep ``top_n``.
+
+    Works at the seed's level: a user takes the first K of its seed's
+    ranked neighbours, widening K only while short; users whose seed runs
+    out of positive neighbours continue into the zero-similarity movies in
+    descending id order, read from a global numbering in growing prefixes.
+    """
+    n_pos = seed_ranked.groupBy("seed").agg(F.max("rank").alias("n_pos"))
+    pending = cut_lineage(seeds.join(n_pos, "seed", "left").fillna(0, ["n_pos"]))
+    scored = seed_ranked.select("seed", "rank", F.col("neighbor_id").alias("movie_id"),
+                                F.col("sim").alias("score"))
+
+    def counted(c, who):
+        found = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("found"))
+        return cut_lineage(who.join(found, "user_id", "left").fillna(0, ["found"]))
+
+    parts, short = [], None
+    k = FIRST_NEIGHBORS
+    while True:
+        c = pending.join(scored.where(F.col("rank") <= k), "seed").select(
+            "user_id", "seed", "movie_id", "score")
+        if exclude is not None:
+            c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
+        c = cut_lineage(c)
+        status = counted(c, pending)
+        finished = status.where((F.col("found") >= top_n) | (F.col("n_pos") <= k))
+        parts.append(c.join(finished.select("user_id"), "user_id", "left_semi"))
+        exhausted = status.where((F.col("found") < top_n) & (F.col("n_pos") <= k))
+        short = exhausted if short is None else short.unionByName(exhausted)
+        rest = status.where((F.col("found") < top_n) & (F.col("n_pos") > k))
+        if rest.isEmpty():
+            break
+        pending = cut_lineage(rest.select("user_id", "seed", "n_pos"))
+        k *= WIDEN
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+
+    short = cut_lineage(short.select("user_id", "seed", "found"))
+    if not short.isEmpty():
+        order = cut_lineage(global_positions(movies.select("movie_id").distinct(),
+                                             "movie_id", descending=True, name="g"))
+        total = order.count()
+        prefix = max(2 * top_n, 32)
+        pending = short
+        while True:
+            z = (pending.select("user_id", "seed", "found", F.explode(F.sequence(
+                F.lit(1), F.lit(min(prefix, total)).cast("long"))).alias("g"))
+                .join(order, "g")
+                .join(seed_ranked.select("seed", F.col("neighbor_id").alias("movie_id")),
+                      ["seed", "movie_id"], "left_anti"))
+            if exclude is not None:
+                z = z.join(exclude, ["user_id", "movie_id"], "left_anti")
+            z = cut_lineage(z.select("user_id", "seed", "found", "movie_id"))
+            status = cut_lineage(pending.join(
+                z.groupBy("user_id").agg(F.count(F.lit(1)).alias("zeros")),
+                "user_id", "left").fillna(0, ["zeros"]))
+            enough = (F.col("found") + F.col("zeros") >= top_n) | F.lit(prefix >= total)
+            done = status.where(enough)
+            out = out.unionByName(
+                z.join(done.select("user_id"), "user_id", "left_semi")
+                .select("user_id", "seed", "movie_id", F.lit(0.0).alias("score")))
+            rest = status.where(~enough)
+            if rest.isEmpty():
+                break
+            pending = cut_lineage(rest.select("user_id", "seed", "found"))
+            prefix *= WIDEN
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(),
+                                              F.col("movie_id").desc())
+    return (out.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= top_n)
+            .select("user_id", "rank", "movie_id",
+                    F.col("seed").alias("seed_movie_id"), "score"))
+
+
+def ranked_items(item_sim: DataFrame) -> DataFrame:
+    """Each movie's neighbours as ``seed, rank, neighbor_id, sim`` (sim
+    rounded to 9 places), by sim descending then neighbour id descending."""
+    rounded = F.round("sim", config.SIM_DECIMALS)
+    w = Window.partitionBy("movie_id").orderBy(rounded.desc(),
+                                               F.col("neighbor_id").desc())
+    return item_sim.select(F.col("movie_id").alias("seed"), "neighbor_id",
+                           rounded.alias("sim"),
+                           F.row_number().over(w).alias("rank"))
+
+
+def recommend_item_based(r: DataFrame, features: DataFrame, seed_ranked: DataFrame,
+                         top_n: int = config.TOP_N) -> DataFrame:
+    """Unseen movies nearest by genre to the user's seed (rated 4 or more)."""
+    seen = r.where(F.col("rating") > 0).select("user_id", "movie_id")
+    return item_walk(seed_movies(r, 4), seed_ranked, features, seen, top_n)
+
+
+def recommend_item_based_with_seen(r: DataFrame, features: DataFrame,
+                                   seed_ranked: DataFrame,
+                                   top_n: int = config.TOP_N) -> DataFrame:
+    """Movies nearest by genre to the seed (rated above 0), seen kept."""
+    seeds = (r.where(F.col("rating") > 0).groupBy("user_id")
+             .agg(F.min("movie_id").alias("seed")))
+    return item_walk(seeds, seed_ranked, features, None, top_n)
+
+
+def recommend_popular(users: DataFrame, pool: list[str], seed: int = 42) -> DataFrame:
+    """Every pool movie for every user, in a repeatable per-user shuffled
+    order (a hash of seed, user and movie). The pool is the small top-rated
+    list, so it travels as a literal array rather than a join."""
+    if not pool:
+        return users.sparkSession.createDataFrame(
+            [], "user_id bigint, rank int, movie_id string")
+    d = users.select("user_id", F.explode(F.array(*[F.lit(m) for m in pool]))
+                     .alias("movie_id"))
+    w = Window.partitionBy("user_id").orderBy(
+        F.xxhash64(F.lit(seed), F.col("user_id"), F.col("movie_id")), "movie_id")
+    return d.select("user_id", F.row_number().over(w).alias("rank"), "movie_id")
+
+
+def _points(d: Column) -> Column:
+    return (F.when(d.isNull(), F.lit(0)).when(d <= 5, F.lit(2))
+            .when(d <= 10, F.lit(1)).otherwise(F.lit(0)))
+
+
+def hybrid_scores(m: DataFrame, demographics: DataFrame,
+                  min_rating: int = 5) -> DataFrame:
+    """Genre match and demographic closeness of every unseen candidate.
+
+    The user's favourite genres G and each movie's genres are both sets of
+    genre names, so match counts and exact flags are computed once per pair
+    of distinct sets sharing a genre and then expanded to users and movies.
+    """
+    movie_genres = m.groupBy("movie_id").agg(
+        F.array_sort(F.array_distinct(F.first("genres"))).alias("genres"))
+    liked = (m.where(F.col("rating") >= min_rating).select("user_id", "movie_id")
+             .distinct().join(movie_genres, "movie_id"))
+    favs = (liked.groupBy("user_id")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("genres"))))
+                 .alias("fav")).where(F.size("fav") > 0))
+    fav_sets = favs.select("fav").distinct()
+    movie_sets = movie_genres.select("genres").distinct()
+    pairs = (fav_sets.select("fav", F.explode("fav").alias("g"))
+             .join(movie_sets.select("genres", F.explode("genres").alias("g")), "g")
+             .groupBy("fav", "genres").agg(F.count(F.lit(1)).alias("match_count")))
+    pairs = pairs.withColumn("exact", F.size(F.array_except("fav", "genres")) == 0)
+    cands = (favs.join(pairs, "fav").join(movie_genres, "genres")
+             .select("user_id", "movie_id", "match_count", "exact")
+             .join(m.select("user_id", "movie_id").distinct(),
+                   ["user_id", "movie_id"], "left_anti"))
+    first = F.min_by(F.struct("age", "gender"), F.struct("ts", "kafka_partition", "seq"))
+    audience = m.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("age").alias("mean_age"),
+        first.alias("first"))
+    by_gender = m.groupBy("movie_id", "gender").agg(
+        F.count(F.lit(1)).alias("gender_rows"))
+    me = demographics.select("user_id", F.col("age").alias("u_age"),
+                             F.col("gender").alias("u_gender"))
+    d = (cands.join(me, "user_id", "left").join(audience, "movie_id")
+         .join(by_gender.withColumnRenamed("gender", "u_gender"),
+               ["movie_id", "u_gender"], "left"))
+    exact_score = (_points(F.abs(F.col("u_age") - F.col("first.age")))
+                   + F.when(F.col("first.gender") == F.col("u_gender"), 3).otherwise(0))
+    partial_score = (_points(F.abs(F.col("u_age") - F.col("mean_age")))
+                     + 3.0 * F.coalesce(F.col("gender_rows"), F.lit(0)) / F.col("rows"))
+    return d.select("user_id", "movie_id",
+                    F.col("match_count").cast("int").alias("match_count"), "exact",
+                    F.when(F.col("exact"), exact_score.cast("double"))
+                    .otherwise(partial_score).alias("demo_score"))
+
+
+def recommend_hybrid(scores: DataFrame, top_n: int = config.HYBRID_TOP_N) -> DataFrame:
+    """Rank hybrid candidates by exact match, match count, demographic
+    score, then movie id; keep ``top_n`` (a partial top-k per task)."""
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("exact").desc(), F.col("match_count").desc(),
+        F.round("demo_score", config.SIM_DECIMALS).desc(), F.col("movie_id"))
+    return (scores.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= top_n)
+            .select("user_id", "rank", "movie_id", "match_count", "exact",
+                    "demo_score"))
+
+
+def with_fallback(primary: DataFrame, users: DataFrame, popular: DataFrame,
+                  source: str) -> DataFrame:
+    """``primary`` rows for users that have them; popular rows for every
+    other user of ``users``."""
+    missing = users.join(primary.select("user_id").distinct(), "user_id", "left_anti")
+    fallback = popular.join(missing, "user_id", "left_semi")
+    return (primary.select("user_id", "rank", "movie_id", F.lit(source).alias("source"))
+            .unionByName(fallback.select("user_id", "rank", "movie_id",
+                                         F.lit("popular").alias("source"))))
+
+
+def exclude_seen(requests: DataFrame, seen: DataFrame, k: int = config.TOP_N) -> DataFrame:
+    """Served lists without movies the user rated above 0, order kept, cut
+    to k; one row per kept item."""
+    items = requests.select("kafka_partition", "seq", "user_id",
+                            F.posexplode("items").alias("pos", "movie_id"))
+    kept = items.join(seen, ["user_id", "movie_id"], "left_anti")
+    w = Window.partitionBy("kafka_partition", "seq").orderBy("pos")
+    return (kept.withColumn("position", F.row_number().over(w))
+            .where(F.col("position") <= k)
+            .select("kafka_partition", "seq", "user_id", "position", "movie_id"))
+
+
+def serve_replies(requests: DataFrame, serving: DataFrame) -> DataFrame:
+    """The service's reply to each request: the user's movie ids in rank
+    order joined with ',' (empty when the user has none)."""
+    lists = serving.groupBy("user_id").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "movie_id"))),
+        lambda x: x["movie_id"]), ",").alias("reply"))
+    d = requests.select("kafka_partition", "seq", "user_id").join(
+        lists, "user_id", "left")
+    reply = F.coalesce(F.col("reply"), F.lit(""))
+    return d.select("kafka_partition", "seq", "user_id", reply.alias("reply"),
+                    F.when(reply == "", 0).otherwise(F.size(F.split(reply, ",")))
+                    .cast("int").alias("n_items"))
