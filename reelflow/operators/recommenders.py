@@ -81,7 +81,7 @@ def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
     if short.isEmpty():
         return positive
     order = cut_lineage(global_positions(users.withColumnRenamed(
-        "user_id", "neighbor_id"), "neighbor_id", descending=True, name="g"))
+        "user_id", "neighbor_id"), ["neighbor_id"], descending=True, name="g"))
     total = order.count()
     zero_parts = []
     prefix = max(2 * top_n, 32)
