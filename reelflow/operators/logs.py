@@ -86,17 +86,20 @@ def _typed_head(d: DataFrame) -> list[Column]:
             parse_long(strip_ws(F.col("f2"))).alias("user_id")]
 
 
-def parse_watch_events(movielog: DataFrame) -> DataFrame:
+def parse_watch_events(movielog: DataFrame, keep: tuple[str, ...] = (),
+                       dedupe: bool = True) -> DataFrame:
     """Watch events: ``kafka_partition, seq, ts, user_id, movie_id,
-    minute_watched``. Rows with unparsable time or user keep a null."""
-    d = with_fields(movielog.select(*RECORD_KEY, "value"))
+    minute_watched``. Rows with unparsable time or user keep a null.
+    ``keep`` names raw columns to carry along; streams that already removed
+    copies pass ``dedupe=False``."""
+    d = with_fields(movielog.select(*RECORD_KEY, "value", *keep))
     d = d.where((F.size("parts") >= 3) & F.col("f3").contains(WATCH_MARK)
                 & F.col("f3").rlike(WATCH_RE))
     out = d.select(*_typed_head(d),
                    F.regexp_extract("f3", WATCH_RE, 1).alias("movie_id"),
                    F.regexp_extract("f3", WATCH_RE, 2).try_cast("int")
-                   .alias("minute_watched"))
-    return distinct_records(out, RECORD_KEY)
+                   .alias("minute_watched"), *keep)
+    return distinct_records(out, RECORD_KEY) if dedupe else out
 
 
 def parse_rating_events(movielog: DataFrame) -> DataFrame:
@@ -117,8 +120,8 @@ def _words(c: Column) -> Column:
     return F.split(strip_ws(c), WHITESPACE_CLASS + "+")
 
 
-def parse_request_events(movielog: DataFrame,
-                         keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_request_events(movielog: DataFrame, keep: tuple[str, ...] = (),
+                         dedupe: bool = True) -> DataFrame:
     """Recommendation requests: ``kafka_partition, seq, ts, user_id, host,
     status, latency_ms, items``.
 
@@ -147,4 +150,4 @@ def parse_request_events(movielog: DataFrame,
                    F.coalesce(latency, F.lit(0.0)).alias("latency_ms"),
                    F.when(status == 200, pieces).alias("items"),
                    *keep)
-    return distinct_records(out, RECORD_KEY)
+    return distinct_records(out, RECORD_KEY) if dedupe else out

@@ -88,3 +88,30 @@ def one_hot_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened catalog without its all-null columns."""
     return lookups.drop_empty_columns(flatten_catalog(spark, data_dir))
+
+
+def enrich_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct movie and user id of the activity log, with the reply
+    its lookup service gave. Here the services' recorded replies stand in
+    for live calls (the latest reply per id; ids never looked up get a null
+    status); :func:`reelflow.sources.fetch.enrich_by_key` makes the live
+    calls with the same output."""
+    from reelflow.operators import interactions
+    events = interactions.parse_activity_events(read_table(spark, data_dir, "movielog"))
+    movie_ids = events.select(F.col("movie_id").alias("key")).where("key IS NOT NULL").distinct()
+    user_ids = (events.select(F.col("user_id").cast("string").alias("key"))
+                .where("key IS NOT NULL").distinct())
+
+    def replies(fetches, key_col):
+        f = fetches.select(F.col(key_col).cast("string").alias("key"), "status_code",
+                           "body", "fetched_at")
+        return f.groupBy("key").agg(F.max_by(F.struct("status_code", "body", "fetched_at"),
+                                             F.struct("fetched_at", "body")).alias("r"))
+
+    movies = movie_ids.join(replies(read_table(spark, data_dir, "movie_fetches"),
+                                    "movie_id"), "key", "left")
+    users = user_ids.join(replies(read_table(spark, data_dir, "user_fetches"),
+                                  "user_id"), "key", "left")
+    cols = ["key", "r.status_code", "r.body", "r.fetched_at"]
+    return (movies.select(F.lit("movie").alias("source"), *cols)
+            .unionByName(users.select(F.lit("user").alias("source"), *cols)))
