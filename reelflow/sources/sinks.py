@@ -55,9 +55,12 @@ def publish_version(df: DataFrame, table_dir: str) -> str:
     out.write(bytearray(version.encode("utf-8")))
     out.close()
     final = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_CURRENT")
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        final.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
-        tmp, final, [jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE])
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    options = spark.sparkContext._gateway.new_array(
+        jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), conf).rename(
+        tmp, final, options)
     return version
 
 
