@@ -46,6 +46,23 @@ def parse_activity_events(movielog: DataFrame,
     return distinct_records(out, RECORD_KEY)
 
 
+def parse_day_events(movielog: DataFrame) -> DataFrame:
+    """Watches, ratings and requests with a parsed time, from one scan:
+    ``kind, ts, user_id, movie_id`` (the movie only for watches)."""
+    d = with_fields(movielog.select(*RECORD_KEY, "value"))
+    is_watch = F.col("f3").contains(WATCH_MARK) & F.col("f3").rlike(WATCH_RE)
+    is_rating = (~F.col("f3").contains(WATCH_MARK) & F.col("f3").contains(RATING_MARK)
+                 & F.col("f3").rlike(RATING_RE))
+    is_request = F.col("f3").contains("recommendation request")
+    kind = (F.when(is_watch, F.lit("watch")).when(is_rating, F.lit("rating"))
+            .when(is_request, F.lit("request")))
+    out = d.where(F.size("parts") >= 3).select(
+        *_typed_head(d), kind.alias("kind"),
+        F.when(is_watch, F.regexp_extract("f3", WATCH_RE, 1)).alias("movie_id"))
+    out = out.where(F.col("kind").isNotNull() & F.col("ts").isNotNull())
+    return distinct_records(out, RECORD_KEY).select("kind", "ts", "user_id", "movie_id")
+
+
 def filter_recent(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Events at or after ``cutoff``; null times are dropped."""
     return events.where(F.col("ts") >= F.lit(cutoff))

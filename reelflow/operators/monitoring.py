@@ -203,9 +203,11 @@ def approx_latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("q")[2].alias("p99"))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact event count, HyperLogLog estimates of distinct
-    users and of distinct watched movies."""
+    users and of distinct watched movies. At ``rsd`` 0.01 a sketch has 2^14
+    registers: exact-like linear counting for small days, about 0.8%
+    standard error for large ones."""
     return (events.groupBy(F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("user_id", rsd).alias("users"),

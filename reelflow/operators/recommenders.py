@@ -312,14 +312,9 @@ def _points(d: Column) -> Column:
             .when(d <= 10, F.lit(1)).otherwise(F.lit(0)))
 
 
-def hybrid_scores(m: DataFrame, demographics: DataFrame,
-                  min_rating: int = 5) -> DataFrame:
-    """Genre match and demographic closeness of every unseen candidate.
-
-    The user's favourite genres G and each movie's genres are both sets of
-    genre names, so match counts and exact flags are computed once per pair
-    of distinct sets sharing a genre and then expanded to users and movies.
-    """
+def _hybrid_parts(m: DataFrame, min_rating: int):
+    """Per-movie genre sets, each user's favourite set G, and the pairs of
+    distinct (G, movie set) sharing a genre with match count and exact flag."""
     movie_genres = m.groupBy("movie_id").agg(
         F.array_sort(F.array_distinct(F.first("genres"))).alias("genres"))
     liked = (m.where(F.col("rating") >= min_rating).select("user_id", "movie_id")
@@ -333,10 +328,10 @@ def hybrid_scores(m: DataFrame, demographics: DataFrame,
              .join(movie_sets.select("genres", F.explode("genres").alias("g")), "g")
              .groupBy("fav", "genres").agg(F.count(F.lit(1)).alias("match_count")))
     pairs = pairs.withColumn("exact", F.size(F.array_except("fav", "genres")) == 0)
-    cands = (favs.join(pairs, "fav").join(movie_genres, "genres")
-             .select("user_id", "movie_id", "match_count", "exact")
-             .join(m.select("user_id", "movie_id").distinct(),
-                   ["user_id", "movie_id"], "left_anti"))
+    return movie_genres, favs, pairs
+
+
+def _demo_scores(cands: DataFrame, m: DataFrame, demographics: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("age", "gender"), F.struct("ts", "kafka_partition", "seq"))
     audience = m.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("age").alias("mean_age"),
@@ -358,6 +353,55 @@ def hybrid_scores(m: DataFrame, demographics: DataFrame,
                     .otherwise(partial_score).alias("demo_score"))
 
 
+def hybrid_scores(m: DataFrame, demographics: DataFrame,
+                  min_rating: int = 5) -> DataFrame:
+    """Genre match and demographic closeness of every unseen candidate.
+
+    The user's favourite genres G and each movie's genres are both sets of
+    genre names, so match counts and exact flags are computed once per pair
+    of distinct sets sharing a genre and then expanded to users and movies.
+    """
+    movie_genres, favs, pairs = _hybrid_parts(m, min_rating)
+    cands = (favs.join(pairs, "fav").join(movie_genres, "genres")
+             .select("user_id", "movie_id", "match_count", "exact")
+             .join(m.select("user_id", "movie_id").distinct(),
+                   ["user_id", "movie_id"], "left_anti"))
+    return _demo_scores(cands, m, demographics)
+
+
+def recommend_hybrid_top(m: DataFrame, demographics: DataFrame,
+                         top_n: int = config.HYBRID_TOP_N, min_rating: int = 5) -> DataFrame:
+    """The same ranking as :func:`recommend_hybrid` over
+    :func:`hybrid_scores`, without expanding every candidate.
+
+    Candidates fall into tiers by (exact, match count), known per pair of
+    genre sets. Each user takes tiers in order until they hold ``top_n``
+    plus the number of movies the user has rated (the most that can be
+    excluded), keeping the whole last tier since demographics break its
+    ties; only those tiers are expanded to movies.
+    """
+    movie_genres, favs, pairs = _hybrid_parts(m, min_rating)
+    set_sizes = movie_genres.groupBy("genres").agg(F.count(F.lit(1)).alias("n_movies"))
+    tiers = (pairs.join(set_sizes, "genres")
+             .groupBy("fav", "exact", "match_count").agg(F.sum("n_movies").alias("n")))
+    rated = m.select("user_id", "movie_id").distinct().groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_rated"))
+    order = Window.partitionBy("user_id").orderBy(F.col("exact").desc(),
+                                                  F.col("match_count").desc())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    need = (favs.join(rated, "user_id", "left").fillna(0, ["n_rated"])
+            .join(tiers, "fav")
+            .withColumn("_held", F.coalesce(F.sum("n").over(before), F.lit(0)))
+            .where(F.col("_held") < top_n + F.col("n_rated"))
+            .select("user_id", "fav", "exact", "match_count"))
+    cands = (need.join(pairs, ["fav", "exact", "match_count"])
+             .join(movie_genres, "genres")
+             .select("user_id", "movie_id", "match_count", "exact")
+             .join(m.select("user_id", "movie_id").distinct(),
+                   ["user_id", "movie_id"], "left_anti"))
+    return recommend_hybrid(_demo_scores(cands, m, demographics), top_n)
+
+
 def recommend_hybrid(scores: DataFrame, top_n: int = config.HYBRID_TOP_N) -> DataFrame:
     """Rank hybrid candidates by exact match, match count, demographic
     score, then movie id; keep ``top_n`` (a partial top-k per task)."""

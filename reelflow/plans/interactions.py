@@ -82,17 +82,23 @@ def prepare_interactions(spark: SparkSession, data_dir: str,
     movielog = read_table(spark, data_dir, "movielog")
     sinks.write_table(logs.parse_watch_events(movielog), f"{out}/watches")
     sinks.write_table(logs.parse_rating_events(movielog), f"{out}/ratings")
-    common, catalog, users, movie_fetches, user_fetches, _ = _merged(
-        spark, data_dir, cutoff)
-    sinks.write_table(common, f"{out}/recent_common", partition_by=["kind"])
-    sinks.write_table(catalog, f"{out}/catalog")
-    sinks.write_table(users, f"{out}/users")
+    sinks.write_table(ops.common_entities(recent_events(spark, data_dir, cutoff)),
+                      f"{out}/recent_common", partition_by=["kind"])
+    # Later steps read the written table, so the log is parsed only once more.
+    common = spark.read.parquet(f"{out}/recent_common")
+    movie_fetches = _restricted(read_table(spark, data_dir, "movie_fetches"),
+                                common.select(F.col("movie_id").alias("id")).distinct(),
+                                "movie_id")
+    user_fetches = _restricted(read_table(spark, data_dir, "user_fetches"),
+                               common.select(F.col("user_id").alias("id")).distinct(),
+                               "user_id")
+    sinks.write_table(lookups.build_movie_catalog(movie_fetches), f"{out}/catalog")
+    sinks.write_table(lookups.build_user_table(user_fetches), f"{out}/users")
     counts = lookups.enrichment_counts(
         lookups.classify_replies(movie_fetches, user_fetches))
     sinks.write_json(counts.coalesce(1), f"{out}/lookup_counts")
-    ratings = spark.read.parquet(f"{out}/recent_common").where(
-        F.col("kind") == "rating")
-    merged = ops.merge_interactions(ratings, spark.read.parquet(f"{out}/users"),
+    merged = ops.merge_interactions(common.where(F.col("kind") == "rating"),
+                                    spark.read.parquet(f"{out}/users"),
                                     spark.read.parquet(f"{out}/catalog"))
     sinks.write_table(merged, f"{out}/interactions")
     return spark.read.parquet(f"{out}/interactions")

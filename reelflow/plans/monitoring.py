@@ -177,13 +177,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily distinct users and watched movies, exact event
     counts."""
-    movielog = read_table(spark, data_dir, "movielog")
-    acts = interactions.parse_activity_events(movielog).select(
-        "kind", "ts", "user_id", "movie_id")
-    reqs = logs.parse_request_events(movielog).select(
-        F.lit("request").alias("kind"), "ts", "user_id",
-        F.lit(None).cast("string").alias("movie_id"))
-    events = acts.unionByName(reqs).where(F.col("ts").isNotNull())
+    events = interactions.parse_day_events(read_table(spark, data_dir, "movielog"))
     return ops.approx_daily_active_users(events)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.operators import logs, ratings, recommenders, similarity
-from reelflow.plans.interactions import interaction_table, prepare_interactions
-from reelflow.plans.models import fit_similarity, interactions, latest, save_model
+from reelflow.plans.interactions import prepare_interactions
+from reelflow.plans.models import interactions, latest
 from reelflow.plans.serving_sql import (EXCLUDE_SEEN_SQL, HYBRID_SCORES_SQL,
                                        RECOMMEND_HYBRID_SQL)
 
@@ -63,35 +63,37 @@ def recommend_item_based_with_seen(spark: SparkSession, data_dir: str) -> DataFr
     return recommenders.recommend_item_based_with_seen(r, features, ranked)
 
 
-def _hybrid(spark, data_dir):
-    m = interactions(spark, data_dir)
-    return m, recommenders.hybrid_scores(m, ratings.user_demographics(m))
-
-
 def hybrid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre-match and demographic scores of unseen candidates per user."""
-    return _hybrid(spark, data_dir)[1]
+    m = interactions(spark, data_dir)
+    return recommenders.hybrid_scores(m, ratings.user_demographics(m))
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 10 hybrid recommendations per user."""
-    return recommenders.recommend_hybrid(_hybrid(spark, data_dir)[1])
+    """Top 10 hybrid recommendations per user (only the candidate tiers
+    that can reach a user's top 10 are expanded)."""
+    m = interactions(spark, data_dir)
+    return recommenders.recommend_hybrid_top(m, ratings.user_demographics(m))
 
 
 def hybrid_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid lists, or popular movies for users without one."""
-    m, scores = _hybrid(spark, data_dir)
+    m = interactions(spark, data_dir)
     users = cut_lineage(served_users(request_events(spark, data_dir), m))
-    hybrid = cut_lineage(recommenders.recommend_hybrid(scores))
+    hybrid = cut_lineage(recommenders.recommend_hybrid_top(m, ratings.user_demographics(m)))
     popular = recommenders.recommend_popular(users, popular_pool(m))
     return recommenders.with_fallback(hybrid, users, popular, "hybrid")
 
 
-def serving_table(m: DataFrame, requests: DataFrame, model_dir: str) -> DataFrame:
-    """User-based top 20 for users of R, popular movies for everyone else;
-    the similarity model used is persisted under ``model_dir``."""
-    r, _, user_sim, item_sim = fit_similarity(m)
-    save_model(user_sim, item_sim, model_dir)
+def serving_table(m: DataFrame, requests: DataFrame, model_dir: str | None) -> DataFrame:
+    """User-based top 20 for users of R, popular movies for everyone else.
+    With ``model_dir`` the user similarity model used is persisted there
+    and the lists are computed from the persisted copy."""
+    r = cut_lineage(ratings.latest_ratings(m))
+    user_sim = similarity.user_similarity(r)
+    if model_dir:
+        sinks.write_table(user_sim, f"{model_dir}/user_similarity")
+        user_sim = m.sparkSession.read.parquet(f"{model_dir}/user_similarity")
     ranked = cut_lineage(similarity.ranked_neighbors(user_sim, "user_id"))
     based = cut_lineage(recommenders.recommend_user_based(r, ranked))
     users = served_users(requests, m)
@@ -121,8 +123,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply every logged request gets from the serving table."""
     requests = request_events(spark, data_dir)
-    table = serving_table(interaction_table(spark, data_dir), requests,
-                          job_dir(spark, "similarity_model"))
+    table = serving_table(interactions(spark, data_dir), requests, None)
     return recommenders.serve_replies(requests, cut_lineage(table))
 
 

@@ -14,8 +14,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table. Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one raw table. Column pruning and filters reach the Parquet scan.
+
+    A table stored as a few unsplittable files would be parsed by a few
+    tasks only; when its scan has fewer partitions than the session has
+    cores, its rows are dealt round-robin over that many partitions. A large
+    table has far more splits than cores and is read as it lies.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def distinct_records(df: DataFrame, key: list[str]) -> DataFrame:
