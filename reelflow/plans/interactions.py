@@ -15,7 +15,7 @@ from reelflow.plans.interaction_sql import (COMMON_ENTITIES_SQL,
                                             FILTER_RECENT_SQL,
                                             MERGE_INTERACTIONS_SQL,
                                             PREPARE_INTERACTIONS_SQL)
-from reelflow.session import job_dir
+from reelflow.session import cut_lineage, job_dir
 from reelflow.sources import sinks
 from reelflow.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def _restricted(fetches: DataFrame, ids: DataFrame, col: str) -> DataFrame:
 
 def _merged(spark: SparkSession, data_dir: str,
             cutoff: dt.datetime = config.RECENT_CUTOFF):
-    common = ops.common_entities(recent_events(spark, data_dir, cutoff))
+    # Used three times below (ratings, movie ids, user ids): materialise once.
+    common = cut_lineage(ops.common_entities(recent_events(spark, data_dir, cutoff)))
     ratings = common.where(F.col("kind") == "rating")
     movie_ids = common.select(F.col("movie_id").alias("id")).distinct()
     user_ids = common.select(F.col("user_id").alias("id")).distinct()
