@@ -65,8 +65,15 @@ def publish_version(df: DataFrame, table_dir: str) -> str:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str:
-    """Path of the version a ``_CURRENT`` pointer names."""
-    return spark.read.text(f"{table_dir.rstrip('/')}/_CURRENT").first()[0]
+    """Path of the version a ``_CURRENT`` pointer names (read with the file
+    system API: Spark's readers skip files whose names start with '_')."""
+    fs, path = _fs(spark, f"{table_dir.rstrip('/')}/_CURRENT")
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
