@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the interaction table and what is
+"""Independent SQL (DuckDB dialect) for the interaction table and what is
 derived from it."""
 
 from reelflow.plans.log_sql import EVENTS_CTE

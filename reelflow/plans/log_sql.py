@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the activity-log parsers.
+"""Independent SQL (DuckDB dialect) for the activity-log parsers.
 
 These common table expressions restate what the parsers compute, over the
 raw ``movielog`` table, so that tests can compare the Spark jobs with an

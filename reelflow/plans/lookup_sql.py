@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lookup-reply jobs."""
+"""Independent SQL (DuckDB dialect) for the lookup-reply jobs."""
 
 from reelflow.functions.text import WHITESPACE as _WS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the aggregates over M and R."""
+"""Independent SQL (DuckDB dialect) for the aggregates over M and R."""
 
 from reelflow.plans.interaction_sql import INTERACTIONS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for hybrid scoring and served lists."""
+"""Independent SQL (DuckDB dialect) for hybrid scoring and served lists."""
 
 from reelflow.plans.interaction_sql import INTERACTIONS_CTE
 
