@@ -14,14 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
-from reelflow.operators.skew import global_positions
+from reelflow.operators.skew import global_positions, hot_keys, salted_join
 from reelflow.session import cut_lineage
 
 FIRST_NEIGHBORS = 16
 WIDEN = 4
+# A neighbour offering more movies than this is salted when joined: many
+# users may have it among their first neighbours, so both sides are large.
+HOT_OFFERS = 5_000
+SALTS = 32
 
 
-def _settled(cands: DataFrame, top_n: int) -> DataFrame:
+def _settled(cands: DataFrame) -> DataFrame:
     """Per user: distinct candidate movies found so far."""
     return (cands.groupBy("user_id", "movie_id").agg(F.min("p").alias("first"))
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("found")))
@@ -44,11 +48,12 @@ def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
     pending = cut_lineage(users.join(n_pos, "user_id", "left")
                           .fillna(0, ["n_pos"]))
     offers = items_of.select("neighbor_id", "movie_id")
+    hot = hot_keys(offers, "neighbor_id", HOT_OFFERS)
 
     def candidates(who: DataFrame, k: int) -> DataFrame:
         nb = (ranked.where(F.col("rank") <= k)
               .join(who.select("user_id"), "user_id", "left_semi"))
-        c = nb.join(offers, "neighbor_id").select(
+        c = salted_join(nb, offers, "neighbor_id", "user_id", hot, SALTS).select(
             "user_id", "movie_id", F.col("rank").alias("p"))
         if exclude is not None:
             c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
@@ -59,7 +64,7 @@ def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
     k = FIRST_NEIGHBORS
     while True:
         c = cut_lineage(candidates(pending, k))
-        status = (pending.join(_settled(c, top_n), "user_id", "left")
+        status = (pending.join(_settled(c), "user_id", "left")
                   .fillna(0, ["found"]))
         status = cut_lineage(status)
         finished = status.where((F.col("found") >= top_n) | (F.col("n_pos") <= k))
@@ -96,13 +101,14 @@ def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
             .join(pending.select("user_id", "n_pos"), "user_id"))
         walk = walk.withColumn("p", F.col("n_pos") + F.row_number().over(
             Window.partitionBy("user_id").orderBy("g")))
-        c = walk.join(offers, "neighbor_id").select("user_id", "movie_id", "p")
+        c = salted_join(walk, offers, "neighbor_id", "user_id", hot, SALTS).select(
+            "user_id", "movie_id", "p")
         if exclude is not None:
             c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
         pos_c = positive.join(pending.select("user_id"), "user_id", "left_semi")
         both = cut_lineage(pos_c.unionByName(c))
         status = cut_lineage(pending.select("user_id", "n_pos").join(
-            _settled(both, top_n), "user_id", "left").fillna(0, ["found"]))
+            _settled(both), "user_id", "left").fillna(0, ["found"]))
         done = status.where((F.col("found") >= top_n) | F.lit(prefix >= total))
         zero_parts.append(c.join(done.select("user_id"), "user_id", "left_semi"))
         rest = status.where((F.col("found") < top_n) & F.lit(prefix < total))

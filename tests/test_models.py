@@ -125,3 +125,11 @@ def test_popular_lists_hold_the_pool(spark, sample):
     assert per_user and all(set(r.s) == top and r.n == len(top) for r in per_user)
     again = serving.recommend_popular(spark, d)
     assert sorted(map(tuple, pop.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_walk_with_salted_neighbors_is_unchanged(spark, sample, monkeypatch):
+    d, rd, sims, _ = sample
+    monkeypatch.setattr(recommenders, "HOT_OFFERS", 3)
+    got = _by_user(models.recommend_user_based(spark, d).orderBy("user_id", "rank").collect(),
+                   ["movie_id", "score"])
+    assert got == brute.user_based(rd, sims)
