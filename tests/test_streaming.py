@@ -50,3 +50,28 @@ def test_stream_recall_equals_batch(spark, sf001):
                          out)
     got = jobs.final_gauge(spark, out)
     assert diff(spark_rows(got), spark_rows(monitoring.arrival_recall(spark, sf001))) == ""
+
+
+def test_stream_alerts_equal_batch_across_batches(spark, sf001):
+    from reelflow.streaming import alerts
+    topic = _export(spark, sf001, 3)
+    out = tempfile.mkdtemp(prefix="alerts-")
+    alerts.run_availability_alerts(
+        monitors.read_log_stream(spark, topic, 1, recursiveFileLookup=True), out)
+    got = alerts.alert_view(spark, f"{out}/alerts", [])
+    expected = monitoring.availability_alerts(spark, sf001).select(*alerts.ALERT_COLUMNS)
+    assert diff(spark_rows(got), spark_rows(expected)) == ""
+    # Running again from the checkpoint adds nothing.
+    alerts.run_availability_alerts(
+        monitors.read_log_stream(spark, topic, 1, recursiveFileLookup=True), out)
+    again = alerts.alert_view(spark, f"{out}/alerts", [])
+    assert diff(spark_rows(again), spark_rows(expected)) == ""
+
+
+def test_stream_cpu_alerts_equal_batch(spark):
+    from reelflow.streaming import jobs as stream_jobs
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    expected = monitoring.cpu_alerts(spark, d)
+    assert expected.count() > 0
+    got = stream_jobs.stream_cpu_alerts(spark, d)
+    assert diff(spark_rows(got), spark_rows(expected)) == ""
