@@ -10,14 +10,16 @@ CONFIGURED_GENRES = (
     "Western",
 )
 
+_UTC = _dt.timezone.utc
+
 # Ratings at or after this instant form the "recent" training window.
-RECENT_CUTOFF = _dt.datetime(2025, 2, 1)
+RECENT_CUTOFF = _dt.datetime(2025, 2, 1, tzinfo=_UTC)
 
 # Online evaluation splits the interaction table here into past and future.
-REPLAY_THRESHOLD = _dt.datetime(2025, 2, 8)
+REPLAY_THRESHOLD = _dt.datetime(2025, 2, 8, tzinfo=_UTC)
 
 # Last reset of the A/B router's counters.
-AB_STATS_SINCE = _dt.datetime(2025, 2, 15)
+AB_STATS_SINCE = _dt.datetime(2025, 2, 15, tzinfo=_UTC)
 
 # Drift is flagged when a divergence or activity change is strictly above this.
 DRIFT_THRESHOLD = 0.3

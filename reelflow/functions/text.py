@@ -28,12 +28,14 @@ def strip_ws(c: Column) -> Column:
 
 
 def parse_log_time(c: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` or ``yyyy-MM-ddTHH:mm`` (seconds 0) to a
-    timestamp; anything else, including impossible dates, is null."""
+    """``yyyy-MM-ddTHH:mm:ss`` or ``yyyy-MM-ddTHH:mm`` (seconds 0), a UTC
+    wall time, to a timestamp; anything else, including impossible dates, is
+    null. The offset is explicit, so the session time zone does not matter."""
+    utc = F.concat(c, F.lit("+0000"))
     return (F.when(c.rlike(TS_SECONDS_RE),
-                   F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+                   F.try_to_timestamp(utc, F.lit("yyyy-MM-dd'T'HH:mm:ssZ")))
             .when(c.rlike(TS_MINUTES_RE),
-                  F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm"))))
+                  F.try_to_timestamp(utc, F.lit("yyyy-MM-dd'T'HH:mmZ"))))
 
 
 def parse_long(c: Column) -> Column:
@@ -51,6 +53,16 @@ def parse_finite_decimal(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_RE), c.try_cast("double"))
 
 
+def utc_wall(ts: Column) -> Column:
+    """A timestamp shifted so that the session renders its UTC wall time."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
 def month_label(ts: Column) -> Column:
     """UTC calendar month of a timestamp as ``YYYY-MM``."""
-    return F.date_format(ts, "yyyy-MM")
+    return F.date_format(utc_wall(ts), "yyyy-MM")
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar day of a timestamp."""
+    return F.to_date(utc_wall(ts))

@@ -33,7 +33,8 @@ def parse_activity_events(movielog: DataFrame,
     if since is not None:
         # A parsable time is written yyyy-MM-ddTHH:mm..., which sorts as text
         # like the instant itself: drop older lines before parsing them.
-        d = d.where(F.col("f1") >= F.lit(since.strftime("%Y-%m-%dT%H:%M")))
+        utc = since.astimezone(dt.timezone.utc) if since.tzinfo else since
+        d = d.where(F.col("f1") >= F.lit(utc.strftime("%Y-%m-%dT%H:%M")))
     d = d.where((F.size("parts") >= 3) & (is_watch | is_rating))
     kind = F.when(F.col("f3").contains(WATCH_MARK), F.lit("watch")).otherwise(
         F.lit("rating"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.functions.text import utc_date
 
 EPOCH_SECONDS = 3 * 24 * 3600
 TICK_SECONDS = 15
@@ -208,7 +209,7 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame
     users and of distinct watched movies. At ``rsd`` 0.01 a sketch has 2^14
     registers: exact-like linear counting for small days, about 0.8%
     standard error for large ones."""
-    return (events.groupBy(F.to_date("ts").alias("day"))
+    return (events.groupBy(utc_date(F.col("ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("user_id", rsd).alias("users"),
                  F.approx_count_distinct(F.when(F.col("kind") == "watch",

@@ -113,3 +113,36 @@ def test_serving_table_and_replies(spark, sf001):
     for row in replies.where(F.col("user_id").isin(list(based.user_id[:50]))).collect():
         assert row.reply == expected[row.user_id] and row.n_items == len(row.reply.split(","))
     assert isinstance(replies.toPandas(), pd.DataFrame)
+
+
+def test_daily_active_users_within_two_percent(spark, sf001):
+    from reelflow.functions.text import utc_date
+    from reelflow.operators import interactions
+    from reelflow.plans import monitoring
+    from reelflow.sources.tables import read_table
+    ev = interactions.parse_day_events(read_table(spark, sf001, "movielog"))
+    exact = ev.groupBy(utc_date(F.col("ts")).alias("day")).agg(
+        F.count("*").alias("e"), F.countDistinct("user_id").alias("u"),
+        F.countDistinct(F.when(F.col("kind") == "watch", F.col("movie_id"))).alias("mv"))
+    j = monitoring.approx_daily_active_users(spark, sf001).join(exact, "day", "full")
+    r = j.agg(F.count("*").alias("n"), F.count_if(F.col("events") != F.col("e")).alias("ev"),
+              F.count_if(F.abs(F.col("users") - F.col("u")) > 0.02 * F.col("u")).alias("u"),
+              F.count_if(F.abs(F.col("movies") - F.col("mv")) > 0.02 * F.col("mv")).alias("m")
+              ).first()
+    assert r.n > 0 and r.ev == 0
+    assert r.u <= 0.05 * r.n and r.m <= 0.05 * r.n
+
+
+def test_latency_quantiles_rank_error(spark, sf001):
+    from reelflow.plans import monitoring
+    got = monitoring.approx_latency_quantiles(spark, sf001).collect()
+    reqs = monitoring.request_events(spark, sf001).where("status = 200").select(
+        "host", "latency_ms").toPandas()
+    for row in got:
+        lat = reqs[reqs.host == row.host].latency_ms
+        n = len(lat)
+        assert n == row.requests
+        for q, v in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            assert v in set(lat)
+            assert (lat < v).sum() <= q * n + 0.005 * n
+            assert (lat <= v).sum() >= q * n - 0.005 * n

@@ -55,3 +55,34 @@ def test_request_parsing(spark):
     assert rows[7].host == "host-a:8082" and rows[7].status == 200
     assert rows[7].items == ["a", "b", "c"] and rows[7].latency_ms == 74.0
     assert rows[8].status == 500 and rows[8].items is None and rows[8].latency_ms == 0.0
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from reelflow.functions.text import month_label
+    from pyspark.sql import functions as F
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        r = (logs.parse_watch_events(_log(spark)).where("seq = 1")
+             .select(F.unix_seconds("ts").alias("s"), month_label(F.col("ts")).alias("m"))
+             .first())
+        assert r.s == int(dt.datetime(2025, 2, 3, 14, 27, 51,
+                                      tzinfo=dt.timezone.utc).timestamp())
+        assert r.m == "2025-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_log_file_and_csv_readers(spark, tmp_path):
+    from reelflow.sources import files
+    log = tmp_path / "log.txt"
+    # Made-up log lines for the test.
+    log.write_text("2025-02-03T14:27:51,1,GET /data/m/x+2001/3.mpg\n"
+                   "2025-02-03T14:28:51,1,GET /rate/x+2001=4\n")
+    lines = files.read_log_file(spark, str(log))
+    assert logs.parse_watch_events(lines).count() == 1
+    assert logs.parse_rating_events(lines).first().rating == 4
+    csv = tmp_path / "t.csv"
+    csv.write_text("a,b\n1,x\n2,y,extra\nz,w\n")
+    got = files.read_csv(spark, str(csv), "a int, b string", drop_malformed=True)
+    assert [tuple(r) for r in got.collect()] == [(1, "x")]
