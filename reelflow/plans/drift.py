@@ -12,6 +12,7 @@ from reelflow.functions.text import month_label
 from reelflow.operators import drift, logs
 from reelflow.plans.ingest import validate_log
 from reelflow.plans.interactions import interaction_table
+from reelflow.plans.ingest import PARSE_RATING_EVENTS_SQL, SCHEMA_QUALITY_SQL
 from reelflow.plans.log_sql import EVENTS_CTE
 from reelflow.plans.interaction_sql import INTERACTIONS_CTE
 from reelflow.session import cut_lineage, job_dir
@@ -99,6 +100,18 @@ SELECT (SELECT min(period) FROM prof) AS baseline_month, period AS month, rows,
        coalesce(size_ratio < 0.1 OR size_ratio > 10, false) AS size_warning
 FROM cmp"""
 
+QUALITY_REPORT_SQL = MONTHLY_DRIFT_REPORTS_SQL.replace(
+    "WITH ", "WITH monthly AS (WITH ", 1) + """)
+SELECT total_records, valid_records, schema_violations,
+       coalesce(schema_violations / nullif(total_records, 0), 0.0) AS violation_rate,
+       0.3 AS drift_threshold, baseline_month IS NOT NULL AS baseline_established,
+       baseline_month,
+       (SELECT count(*) FROM monthly) AS months_compared,
+       (SELECT count(*) FILTER (WHERE drift_detected) FROM monthly) AS months_drifted
+FROM (""" + SCHEMA_QUALITY_SQL + """) q,
+     (SELECT min(strftime(ts, '%Y-%m')) AS baseline_month FROM (""" + \
+    PARSE_RATING_EVENTS_SQL + """) WHERE ts IS NOT NULL) b"""
+
 
 def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rating events with a time, before any cutoff or join."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow import config
 from reelflow.operators import experiments as ops
 from reelflow.operators import logs
+from reelflow.plans.log_sql import EVENTS_CTE
 from reelflow.session import job_dir
 from reelflow.sources import sinks
 from reelflow.sources.tables import read_table
@@ -60,6 +61,15 @@ SELECT w.backend, q1, median, q3, whisker_low, whisker_high,
 FROM w JOIN trials t USING (backend) GROUP BY ALL"""
 
 
+ASSIGN_ROUND_ROBIN_SQL = "WITH " + EVENTS_CTE + """,
+rot AS (SELECT variant, backend, row_number() OVER (ORDER BY variant) - 1 AS slot,
+               count(*) OVER () AS n FROM arms WHERE weight > 0)
+SELECT r.kafka_partition, r.seq, rot.variant, rot.backend
+FROM (SELECT kafka_partition, seq,
+             row_number() OVER (ORDER BY broker_ts, kafka_partition, seq) - 1 AS i FROM requests) r
+JOIN rot ON rot.slot = r.i % rot.n"""
+
+
 def _trials(spark, data_dir):
     return ops.distinct_trials(read_table(spark, data_dir, "ab_trials"))
 

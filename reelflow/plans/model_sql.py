@@ -81,3 +81,11 @@ item_sim AS (
 )"""
 
 ITEM_SIMILARITY_SQL = ITEM_SIM_CTE + "\nSELECT * FROM item_sim WHERE sim > 0"
+
+TRAIN_SIMILARITY_MODEL_SQL = USER_SIM_CTE + """,
+""" + ITEM_SIM_CTE[len("WITH " + INTERACTIONS_CTE + ",\n"):] + """
+SELECT 'user' AS kind, CAST(user_id AS VARCHAR) AS id, CAST(neighbor_id AS VARCHAR) AS neighbor_id,
+       sim FROM user_sim WHERE sim > 0
+UNION ALL
+SELECT 'item', movie_id, neighbor_id, sim FROM item_sim WHERE sim > 0"""
+TRAIN_SIMILARITY_MODEL_SQL = "WITH " + TRAIN_SIMILARITY_MODEL_SQL

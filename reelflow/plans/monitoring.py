@@ -34,32 +34,64 @@ SELECT user_id, list_sort(list(DISTINCT movie_id)) AS movies,
        CAST(count(DISTINCT movie_id) AS INTEGER) AS n_movies
 FROM watches WHERE user_id IS NOT NULL GROUP BY user_id"""
 
-AVAILABILITY_SQL = "WITH " + EVENTS_CTE + """,
+# Availability per 15-second tick over the trailing five minutes.
+AVAILABILITY_TICKS_CTE = EVENTS_CTE + """,
 r AS (SELECT epoch_us(ts) AS us, status FROM requests WHERE ts IS NOT NULL AND status IS NOT NULL),
 t AS (SELECT DISTINCT k FROM (
         SELECT unnest(range(CAST(floor(us / 15000000) AS BIGINT) + 1,
-                            CAST(floor(us / 15000000) AS BIGINT) + 21)) AS k FROM r))
-SELECT make_timestamp(k * 15000000) AS tick, count(*) AS requests,
-       count(*) FILTER (WHERE status = 200) AS ok,
-       count(*) FILTER (WHERE status = 200) / count(*) AS availability,
-       count(*) FILTER (WHERE status = 200) / count(*) < 0.95 AS breach
-FROM t JOIN r ON r.us >= k * 15000000 - 300000000 AND r.us < k * 15000000
-GROUP BY k"""
-
-COUNTER_UTILIZATION_SQL = """WITH s AS (SELECT DISTINCT instance, cpu, mode, ts, value FROM cpu_samples
-  WHERE mode = 'idle'),
+                            CAST(floor(us / 15000000) AS BIGINT) + 21)) AS k FROM r)),
+ticks AS (
+  SELECT make_timestamp(k * 15000000) AS tick, count(*) AS requests,
+         count(*) FILTER (WHERE status = 200) AS ok,
+         count(*) FILTER (WHERE status = 200) / count(*) AS availability,
+         count(*) FILTER (WHERE status = 200) / count(*) < 0.95 AS breach
+  FROM t JOIN r ON r.us >= k * 15000000 - 300000000 AND r.us < k * 15000000
+  GROUP BY k
+)"""
+
+AVAILABILITY_SQL = "WITH " + AVAILABILITY_TICKS_CTE + "\nSELECT * FROM ticks"
+
+# CPU use per instance and tick from the idle counter's last two samples.
+COUNTER_TICKS_CTE = """
+s AS (SELECT DISTINCT instance, cpu, mode, ts, value FROM cpu_samples WHERE mode = 'idle'),
 p AS (SELECT instance, cpu, epoch_us(ts) AS us, value,
         lag(epoch_us(ts)) OVER w AS us1, lag(value) OVER w AS v1,
         lead(epoch_us(ts)) OVER w AS us3
       FROM s WINDOW w AS (PARTITION BY instance, cpu ORDER BY ts)),
 k AS (SELECT instance, cpu,
-        CASE WHEN value < v1 THEN value / ((us - us1) / 1e6) ELSE (value - v1) / ((us - us1) / 1e6) END AS rate,
+        CASE WHEN value < v1 THEN value / ((us - us1) / 1e6)
+             ELSE (value - v1) / ((us - us1) / 1e6) END AS rate,
         unnest(range(CAST(ceil(us / 15000000) AS BIGINT),
-                     CAST(floor((least(coalesce(us3, us1 + 300000000), us1 + 300000000) - 1) / 15000000) AS BIGINT) + 1)) AS k
-      FROM p WHERE us1 IS NOT NULL)
-SELECT instance, make_timestamp(k * 15000000) AS tick, 100 - 100 * avg(rate) AS usage,
-       100 - 100 * avg(rate) > 80 AS breach
-FROM k GROUP BY instance, k"""
+                     CAST(floor((least(coalesce(us3, us1 + 300000000), us1 + 300000000) - 1)
+                                / 15000000) AS BIGINT) + 1)) AS k
+      FROM p WHERE us1 IS NOT NULL),
+ticks AS (
+  SELECT instance, make_timestamp(k * 15000000) AS tick, 100 - 100 * avg(rate) AS usage,
+         100 - 100 * avg(rate) > 80 AS breach
+  FROM k GROUP BY instance, k
+)"""
+
+COUNTER_UTILIZATION_SQL = "WITH " + COUNTER_TICKS_CTE + "\nSELECT * FROM ticks"
+
+# Runs of breach ticks 15 s apart that last at least {hold} seconds.
+_RUNS = """,
+b AS (SELECT DISTINCT {keys} epoch(tick)::BIGINT AS t FROM ticks WHERE breach),
+starts AS (SELECT {keys} t AS start, row_number() OVER (PARTITION BY {part} ORDER BY t) AS n
+           FROM b x WHERE NOT EXISTS (SELECT 1 FROM b y WHERE {same} y.t = x.t - 15)),
+stops AS (SELECT {keys} t AS stop, row_number() OVER (PARTITION BY {part} ORDER BY t) AS n
+          FROM b x WHERE NOT EXISTS (SELECT 1 FROM b y WHERE {same} y.t = x.t + 15))
+SELECT {keys} {label} make_timestamp(start * 1000000) AS started_at,
+       make_timestamp((start + {hold}) * 1000000) AS fired_at,
+       make_timestamp(stop * 1000000) AS ended_at
+FROM starts JOIN stops USING ({using}) WHERE stop - start >= {hold}"""
+
+AVAILABILITY_ALERTS_SQL = "WITH " + AVAILABILITY_TICKS_CTE + _RUNS.format(
+    keys="", part="1", same="", hold=120, using="n",
+    label="'LowAvailability' AS alert, 'critical' AS severity,")
+
+CPU_ALERTS_SQL = "WITH " + COUNTER_TICKS_CTE + _RUNS.format(
+    keys="instance,", part="instance", same="y.instance = x.instance AND", hold=300,
+    using="instance, n", label="'HighCPUUsage' AS alert, 'warning' AS severity,")
 
 
 def request_events(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
