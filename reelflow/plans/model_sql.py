@@ -89,3 +89,58 @@ SELECT 'user' AS kind, CAST(user_id AS VARCHAR) AS id, CAST(neighbor_id AS VARCH
 UNION ALL
 SELECT 'item', movie_id, neighbor_id, sim FROM item_sim WHERE sim > 0"""
 TRAIN_SIMILARITY_MODEL_SQL = "WITH " + TRAIN_SIMILARITY_MODEL_SQL
+
+# Every other user of R in walk order: similarity (9 places, 0 when absent)
+# descending, then id descending. Pairs all users, so it suits small checks.
+_WALK_CTE = USER_SIM_CTE + """,
+r_users AS (SELECT DISTINCT user_id FROM latest),
+walk AS (
+  SELECT u.user_id, v.user_id AS nb,
+         row_number() OVER (PARTITION BY u.user_id
+                            ORDER BY coalesce(round(s.sim, 9), 0) DESC, v.user_id DESC) AS p
+  FROM r_users u JOIN r_users v ON u.user_id <> v.user_id
+  LEFT JOIN user_sim s ON s.user_id = u.user_id AND s.neighbor_id = v.user_id
+)"""
+
+RECOMMEND_USER_BASED_SQL = "WITH " + _WALK_CTE + """,
+cand AS (
+  SELECT w.user_id, l.movie_id, w.p FROM walk w JOIN latest l ON l.user_id = w.nb AND l.rating = 5
+  WHERE NOT EXISTS (SELECT 1 FROM latest x WHERE x.user_id = w.user_id
+                    AND x.movie_id = l.movie_id AND x.rating > 0)),
+firsts AS (SELECT user_id, movie_id, min(p) AS first FROM cand GROUP BY ALL),
+cut AS (SELECT user_id, first AS cutoff FROM (
+          SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first, movie_id) AS k
+          FROM firsts) WHERE k = 20),
+scores AS (SELECT c.user_id, c.movie_id, round(sum(1.0 / (1 + c.p)), 9) AS score,
+                  min(c.p) AS first
+           FROM cand c LEFT JOIN cut USING (user_id)
+           WHERE cut.cutoff IS NULL OR c.p <= cut.cutoff GROUP BY ALL)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, first, movie_id) AS rank
+  FROM scores) WHERE rank <= 20"""
+
+RECOMMEND_USER_BASED_WITH_SEEN_SQL = "WITH " + _WALK_CTE + """,
+firsts AS (
+  SELECT w.user_id, l.movie_id, min(w.p) AS first
+  FROM walk w JOIN latest l ON l.user_id = w.nb AND l.rating > 0 GROUP BY ALL)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, CAST(first AS INTEGER) AS first_position
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first, movie_id) AS rank
+      FROM firsts) WHERE rank <= 20"""
+
+_ITEM_WALK = ITEM_SIM_CTE + """,
+seeds AS (SELECT user_id, min(movie_id) AS seed FROM latest WHERE rating >= {min_rating}
+          GROUP BY user_id),
+scored AS (
+  SELECT s.user_id, f.movie_id, s.seed AS seed_movie_id, coalesce(round(i.sim, 9), 0) AS score
+  FROM seeds s JOIN features f ON true
+  LEFT JOIN item_sim i ON i.movie_id = s.seed AND i.neighbor_id = f.movie_id
+  WHERE {keep})
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, seed_movie_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id DESC) AS rank
+  FROM scored) WHERE rank <= 20"""
+
+RECOMMEND_ITEM_BASED_SQL = _ITEM_WALK.replace("{min_rating}", "4").replace(
+    "{keep}", "NOT EXISTS (SELECT 1 FROM latest x WHERE x.user_id = s.user_id "
+              "AND x.movie_id = f.movie_id AND x.rating > 0)")
+RECOMMEND_ITEM_BASED_WITH_SEEN_SQL = _ITEM_WALK.replace("{min_rating}", "1").replace(
+    "{keep}", "true")
