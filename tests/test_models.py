@@ -133,3 +133,52 @@ def test_walk_with_salted_neighbors_is_unchanged(spark, sample, monkeypatch):
     got = _by_user(models.recommend_user_based(spark, d).orderBy("user_id", "rank").collect(),
                    ["movie_id", "score"])
     assert got == brute.user_based(rd, sims)
+
+
+def test_replay_matches_plain_computation(spark, sample):
+    import datetime as dt
+    from collections import defaultdict
+
+    from reelflow.plans import evaluation, monitoring
+    d = sample[0]
+    cut = dt.datetime(2025, 2, 8)
+    rows = [r.asDict() for r in models.interaction_table(spark, d).collect()]
+
+    def latest(rs):
+        best = {}
+        for r in rs:
+            if r["rating"] is None:
+                continue
+            k, o = (r["user_id"], r["movie_id"]), (r["ts"], r["kafka_partition"], r["seq"])
+            if k not in best or o > best[k][0]:
+                best[k] = (o, r["rating"])
+        out = defaultdict(dict)
+        for (u, m), (_, x) in best.items():
+            out[u][m] = x
+        return out
+
+    past = [r for r in rows if r["ts"] < cut]
+    rp, rf = latest(past), latest([r for r in rows if r["ts"] >= cut])
+    lists = {u: [m for m, _ in v] for u, v in brute.user_based(rp, brute.cosine_users(rp)).items()}
+    movies = {}
+    for r in past:
+        movies[r["movie_id"]] = (r["vote_average"], r["vote_count"])
+    pool = sorted(movies, key=lambda m: (
+        movies[m][0] is None, -(movies[m][0] or 0), movies[m][1] is None,
+        -(movies[m][1] or 0), m))[:20]
+    got = {(r.kafka_partition, r.seq): r for r in evaluation.replay_requests(spark, d).collect()}
+    reqs = monitoring.request_events(spark, d).where("user_id IS NOT NULL").collect()
+    assert len(got) == len(reqs)
+    for q in reqs:
+        lst = lists.get(q.user_id, []) if q.user_id in rp else pool
+        truth = {m for m, x in rf.get(q.user_id, {}).items() if x > 0}
+        hits = len(set(lst) & truth)
+        p = hits / 20 if truth else 0.0
+        rc = hits / len(truth) if truth else 0.0
+        row = got[(q.kafka_partition, q.seq)]
+        assert row.n_items == len(lst)
+        assert (row.precision, row.recall) == pytest.approx((p, rc))
+    summary = evaluation.telemetry_summary(spark, d).first()
+    assert summary.total_requests == len(reqs)
+    assert summary.avg_precision == pytest.approx(
+        sum(got[(q.kafka_partition, q.seq)].precision for q in reqs) / len(reqs))
