@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.operators.similarity import genre_sets
 from reelflow.operators.skew import global_positions, hot_keys, salted_join
 from reelflow.session import cut_lineage
 
@@ -193,21 +194,44 @@ def seed_movies(r: DataFrame, min_rating: int) -> DataFrame:
             .agg(F.min("movie_id").alias("seed")))
 
 
-def item_walk(seeds: DataFrame, seed_ranked: DataFrame, movies: DataFrame,
-              exclude: DataFrame | None, top_n: int) -> DataFrame:
-    """Rank, per user, every movie of ``movies`` by similarity to the
-    user's seed (descending, ties by movie id descending), zeros included,
-    skipping ``exclude`` pairs; keep ``top_n``.
+def item_walk(seeds: DataFrame, features: DataFrame, exclude: DataFrame | None,
+              top_n: int) -> DataFrame:
+    """Rank, per user, every movie of ``features`` by genre similarity to
+    the user's seed (descending, ties by movie id descending), zeros
+    included, skipping ``exclude`` pairs; keep ``top_n``.
 
-    Works at the seed's level: a user takes the first K of its seed's
-    ranked neighbours, widening K only while short; users whose seed runs
-    out of positive neighbours continue into the zero-similarity movies in
-    descending id order, read from a global numbering in growing prefixes.
+    Similarity depends only on genre sets, and the movies of one set tie,
+    so a seed's first K neighbours hold at most K + 1 movies of any one
+    set: its top K comes from the set-pair similarities and each set's
+    K + 1 highest movie ids, never from movie pairs. K widens only for
+    users still short; users whose seed runs out of positive neighbours
+    continue into the zero-similarity movies in descending id order, read
+    from a global numbering in growing prefixes.
     """
-    n_pos = seed_ranked.groupBy("seed").agg(F.max("rank").alias("n_pos"))
-    pending = cut_lineage(seeds.join(n_pos, "seed", "left").fillna(0, ["n_pos"]))
-    scored = seed_ranked.select("seed", "rank", F.col("neighbor_id").alias("movie_id"),
-                                F.col("sim").alias("score"))
+    movies, set_sims = genre_sets(features)
+    movies = cut_lineage(movies)
+    set_sims = cut_lineage(set_sims)
+    set_sizes = movies.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"))
+    n_pos = (movies.withColumnRenamed("set_key", "sa").join(set_sims, "sa")
+             .join(set_sizes.withColumnRenamed("set_key", "sb"), "sb")
+             .groupBy("movie_id").agg((F.sum("n") - 1).alias("n_pos"))
+             .withColumnRenamed("movie_id", "seed"))
+    pending = cut_lineage(seeds.join(n_pos, "seed", "left").fillna(0, ["n_pos"])
+                          .join(movies.select(F.col("movie_id").alias("seed"),
+                                              F.col("set_key").alias("sa")), "seed", "left"))
+
+    def seed_top(who: DataFrame, k: int) -> DataFrame:
+        """``seed, movie_id, score`` for each seed's first k positive
+        neighbours."""
+        per_set = (movies.withColumn("_r", F.row_number().over(
+            Window.partitionBy("set_key").orderBy(F.col("movie_id").desc())))
+            .where(F.col("_r") <= k + 1).select(F.col("set_key").alias("sb"), "movie_id"))
+        wanted = who.select("seed", "sa").distinct()
+        c = (wanted.join(set_sims, "sa").join(per_set, "sb")
+             .where(F.col("movie_id") != F.col("seed"))
+             .select("seed", "movie_id", F.round("sim", config.SIM_DECIMALS).alias("score")))
+        w = Window.partitionBy("seed").orderBy(F.col("score").desc(), F.col("movie_id").desc())
+        return c.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= k).drop("_k")
 
     def counted(c, who):
         found = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("found"))
@@ -216,7 +240,7 @@ def item_walk(seeds: DataFrame, seed_ranked: DataFrame, movies: DataFrame,
     parts, short = [], None
     k = FIRST_NEIGHBORS
     while True:
-        c = pending.join(scored.where(F.col("rank") <= k), "seed").select(
+        c = pending.join(seed_top(pending, k), "seed").select(
             "user_id", "seed", "movie_id", "score")
         if exclude is not None:
             c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
@@ -229,28 +253,34 @@ def item_walk(seeds: DataFrame, seed_ranked: DataFrame, movies: DataFrame,
         rest = status.where((F.col("found") < top_n) & (F.col("n_pos") > k))
         if rest.isEmpty():
             break
-        pending = cut_lineage(rest.select("user_id", "seed", "n_pos"))
+        pending = cut_lineage(rest.select("user_id", "seed", "n_pos", "sa"))
         k *= WIDEN
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
 
-    short = cut_lineage(short.select("user_id", "seed", "found"))
+    short = cut_lineage(short.select("user_id", "seed", "sa", "found"))
     if not short.isEmpty():
-        order = cut_lineage(global_positions(movies.select("movie_id").distinct(),
+        order = cut_lineage(global_positions(features.select("movie_id").distinct(),
                                              "movie_id", descending=True, name="g"))
         total = order.count()
+        positive = set_sims.where(F.col("sim") > 0).select("sa", "sb")
         prefix = max(2 * top_n, 32)
         pending = short
         while True:
-            z = (pending.select("user_id", "seed", "found", F.explode(F.sequence(
+            z = (pending.select("user_id", "seed", "sa", "found", F.explode(F.sequence(
                 F.lit(1), F.lit(min(prefix, total)).cast("long"))).alias("g"))
                 .join(order, "g")
-                .join(seed_ranked.select("seed", F.col("neighbor_id").alias("movie_id")),
-                      ["seed", "movie_id"], "left_anti"))
+                .join(movies.select("movie_id", F.col("set_key").alias("sb")),
+                      "movie_id", "left"))
+            # Zero similarity: no shared genre with the seed's set, or the
+            # seed itself (a movie is not its own neighbour).
+            z = (z.where(F.col("movie_id") != F.col("seed"))
+                 .join(positive, ["sa", "sb"], "left_anti")
+                 .unionByName(z.where(F.col("movie_id") == F.col("seed"))))
             if exclude is not None:
                 z = z.join(exclude, ["user_id", "movie_id"], "left_anti")
-            z = cut_lineage(z.select("user_id", "seed", "found", "movie_id"))
+            z = cut_lineage(z.select("user_id", "seed", "sa", "found", "movie_id"))
             status = cut_lineage(pending.join(
                 z.groupBy("user_id").agg(F.count(F.lit(1)).alias("zeros")),
                 "user_id", "left").fillna(0, ["zeros"]))
@@ -262,7 +292,7 @@ def item_walk(seeds: DataFrame, seed_ranked: DataFrame, movies: DataFrame,
             rest = status.where(~enough)
             if rest.isEmpty():
                 break
-            pending = cut_lineage(rest.select("user_id", "seed", "found"))
+            pending = cut_lineage(rest.select("user_id", "seed", "sa", "found"))
             prefix *= WIDEN
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(),
                                               F.col("movie_id").desc())
@@ -272,31 +302,19 @@ def item_walk(seeds: DataFrame, seed_ranked: DataFrame, movies: DataFrame,
                     F.col("seed").alias("seed_movie_id"), "score"))
 
 
-def ranked_items(item_sim: DataFrame) -> DataFrame:
-    """Each movie's neighbours as ``seed, rank, neighbor_id, sim`` (sim
-    rounded to 9 places), by sim descending then neighbour id descending."""
-    rounded = F.round("sim", config.SIM_DECIMALS)
-    w = Window.partitionBy("movie_id").orderBy(rounded.desc(),
-                                               F.col("neighbor_id").desc())
-    return item_sim.select(F.col("movie_id").alias("seed"), "neighbor_id",
-                           rounded.alias("sim"),
-                           F.row_number().over(w).alias("rank"))
-
-
-def recommend_item_based(r: DataFrame, features: DataFrame, seed_ranked: DataFrame,
+def recommend_item_based(r: DataFrame, features: DataFrame,
                          top_n: int = config.TOP_N) -> DataFrame:
     """Unseen movies nearest by genre to the user's seed (rated 4 or more)."""
     seen = r.where(F.col("rating") > 0).select("user_id", "movie_id")
-    return item_walk(seed_movies(r, 4), seed_ranked, features, seen, top_n)
+    return item_walk(seed_movies(r, 4), features, seen, top_n)
 
 
 def recommend_item_based_with_seen(r: DataFrame, features: DataFrame,
-                                   seed_ranked: DataFrame,
                                    top_n: int = config.TOP_N) -> DataFrame:
     """Movies nearest by genre to the seed (rated above 0), seen kept."""
     seeds = (r.where(F.col("rating") > 0).groupBy("user_id")
              .agg(F.min("movie_id").alias("seed")))
-    return item_walk(seeds, seed_ranked, features, None, top_n)
+    return item_walk(seeds, features, None, top_n)
 
 
 def recommend_popular(users: DataFrame, pool: list[str], seed: int = 42) -> DataFrame:

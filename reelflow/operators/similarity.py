@@ -45,15 +45,10 @@ def user_similarity(r: DataFrame, hot_threshold: int = HOT_RATERS,
             .where(F.col("sim") > 0))
 
 
-def item_similarity(features: DataFrame, hot_threshold: int = HOT_RATERS,
-                    salts: int = SALTS) -> DataFrame:
-    """Cosine of binary genre vectors: shared genres over the root of the
-    product of set sizes; ``movie_id, neighbor_id, sim`` for ordered pairs
-    of distinct movies sharing a genre.
-
-    Similarity depends only on the two genre sets, so it is computed once
-    per pair of distinct sets and then expanded to the movies holding them.
-    """
+def genre_sets(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Movies with a non-empty genre set keyed by the set (``movie_id,
+    set_key``), and the cosine of every pair of distinct sets sharing a
+    genre (``sa, sb, sim``, including a set with itself)."""
     f = features.where(F.size("genres") > 0).select(
         "movie_id", F.array_join("genres", "\u0001").alias("set_key"), "genres")
     sets = f.select("set_key", "genres").distinct()
@@ -70,9 +65,22 @@ def item_similarity(features: DataFrame, hot_threshold: int = HOT_RATERS,
                       .withColumnRenamed("n", "nb"), "sb")
                 .select("sa", "sb", (F.col("shared") / F.sqrt(
                     F.col("na") * F.col("nb"))).alias("sim")))
-    left = f.select("movie_id", F.col("set_key").alias("sa")).join(set_sims, "sa")
-    right = f.select(F.col("movie_id").alias("neighbor_id"),
-                     F.col("set_key").alias("sb"))
+    return f.select("movie_id", "set_key"), set_sims
+
+
+def item_similarity(features: DataFrame, hot_threshold: int = HOT_RATERS,
+                    salts: int = SALTS) -> DataFrame:
+    """Cosine of binary genre vectors: shared genres over the root of the
+    product of set sizes; ``movie_id, neighbor_id, sim`` for ordered pairs
+    of distinct movies sharing a genre.
+
+    Similarity depends only on the two genre sets, so it is computed once
+    per pair of distinct sets and then expanded to the movies holding them.
+    """
+    movies, set_sims = genre_sets(features)
+    left = movies.select("movie_id", F.col("set_key").alias("sa")).join(set_sims, "sa")
+    right = movies.select(F.col("movie_id").alias("neighbor_id"),
+                          F.col("set_key").alias("sb"))
     hot = hot_keys(right, "sb", hot_threshold)
     return (salted_join(left, right, "sb", "movie_id", hot, salts)
             .where(F.col("movie_id") != F.col("neighbor_id"))

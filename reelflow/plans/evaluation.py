@@ -110,8 +110,7 @@ def _user_based_lists(rt: DataFrame, n: int) -> DataFrame:
 
 def _item_based_lists(rt: DataFrame, train: DataFrame, n: int) -> DataFrame:
     features = cut_lineage(ratings.item_features(train))
-    ranked = cut_lineage(recommenders.ranked_items(similarity.item_similarity(features)))
-    return recommenders.recommend_item_based_with_seen(rt, features, ranked, n).select(
+    return recommenders.recommend_item_based_with_seen(rt, features, n).select(
         "user_id", "rank", "movie_id")
 
 

@@ -44,23 +44,18 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _item_model(spark, data_dir):
     m = interactions(spark, data_dir)
-    r = cut_lineage(ratings.latest_ratings(m))
-    features = cut_lineage(ratings.item_features(m))
-    ranked = cut_lineage(recommenders.ranked_items(
-        similarity.item_similarity(features)))
-    return r, features, ranked
+    return (cut_lineage(ratings.latest_ratings(m)),
+            cut_lineage(ratings.item_features(m)))
 
 
 def recommend_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 unseen movies per user by genre similarity to a liked seed."""
-    r, features, ranked = _item_model(spark, data_dir)
-    return recommenders.recommend_item_based(r, features, ranked)
+    return recommenders.recommend_item_based(*_item_model(spark, data_dir))
 
 
 def recommend_item_based_with_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 movies per user by genre similarity to a seed, seen kept."""
-    r, features, ranked = _item_model(spark, data_dir)
-    return recommenders.recommend_item_based_with_seen(r, features, ranked)
+    return recommenders.recommend_item_based_with_seen(*_item_model(spark, data_dir))
 
 
 def hybrid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
