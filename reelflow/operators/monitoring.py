@@ -121,17 +121,27 @@ def scoped_recall(watches: DataFrame, requests: DataFrame, scope: list[str],
     return out.select(*scope, *order, "movie_id", recall.alias("recall"))
 
 
-def availability(requests: DataFrame, floor: float = 0.95) -> DataFrame:
-    """Share of status-200 records over ``[t - 5 min, t)`` for every
-    15-second tick t whose window holds a record. Each record lands in the
-    20 sliding windows that cover it; partial counts combine map-side."""
+def tick_counts(requests: DataFrame) -> DataFrame:
+    """Requests and successes per 15-second tick t over ``[t - 5 min, t)``.
+    Each record lands in the 20 sliding windows that cover it; partial
+    counts combine map-side, and counts of disjoint inputs add up."""
     d = requests.where(F.col("ts").isNotNull() & F.col("status").isNotNull())
     g = d.groupBy(F.window("ts", "5 minutes", "15 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") == 200).alias("ok"))
-    return g.select(F.col("w.end").alias("tick"), "requests", "ok",
-                    (F.col("ok") / F.col("requests")).alias("availability"),
-                    ((F.col("ok") / F.col("requests")) < floor).alias("breach"))
+    return g.select(F.col("w.end").alias("tick"), "requests", "ok")
+
+
+def availability_from_counts(counts: DataFrame, floor: float = 0.95) -> DataFrame:
+    return counts.select("tick", "requests", "ok",
+                         (F.col("ok") / F.col("requests")).alias("availability"),
+                         ((F.col("ok") / F.col("requests")) < floor).alias("breach"))
+
+
+def availability(requests: DataFrame, floor: float = 0.95) -> DataFrame:
+    """Share of status-200 records over ``[t - 5 min, t)`` for every
+    15-second tick t whose window holds a record."""
+    return availability_from_counts(tick_counts(requests), floor)
 
 
 def counter_utilization(samples: DataFrame, mode: str = "idle",

@@ -2,9 +2,12 @@
 of the counter stream, with breaches that must hold before an alert fires.
 
 Each micro-batch lands its inputs idempotently (a batch's slice is
-overwritten when the batch is replayed after a restart), recomputes the
-rule over what has landed, and appends to the alert log only the alerts
-that are new, changed or withdrawn since the log's current view. The log is
+overwritten when the batch is replayed after a restart), re-evaluates the
+rule where the batch can have changed it, and appends to the alert log only
+the alerts that are new, changed or withdrawn since the log's current view.
+Availability lands per-tick partial counts, so the rule runs over ticks (one
+per 15 seconds of the time span), never over all events again; CPU use is
+recomputed only for the instances a batch touched, from their own samples. The log is
 append-only and keyed by batch, so replays never duplicate an alert; the
 current view (latest state per alert, withdrawn ones dropped) equals the
 batch rule over the same input.
@@ -36,8 +39,12 @@ def alert_view(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame
 
 
 def _append_changes(spark, fired: DataFrame, log_dir: str, keys: list[str],
-                    batch_id: int) -> None:
+                    batch_id: int, scope: DataFrame | None = None) -> None:
+    """Append the difference between ``fired`` and the log's current view;
+    with ``scope`` (rows of ``keys``), only alerts of those keys compare."""
     current = alert_view(spark, log_dir, keys)
+    if current is not None and scope is not None:
+        current = current.join(scope, keys, "left_semi")
     rows = fired.select(*keys, *ALERT_COLUMNS)
     if current is None:
         changes = rows.withColumn("withdrawn", F.lit(False))
@@ -58,9 +65,12 @@ def run_availability_alerts(records: DataFrame, out_dir: str, hold_s: int = 120)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{out_dir}/requests/batch={batch_id}")
-        landed = spark.read.parquet(f"{out_dir}/requests").drop("batch")
-        fired = mon.sustained_runs(mon.availability(landed), [], hold_s)
+        mon.tick_counts(batch).write.mode("overwrite").parquet(
+            f"{out_dir}/tick_counts/batch={batch_id}")
+        counts = (spark.read.parquet(f"{out_dir}/tick_counts").groupBy("tick")
+                  .agg(F.sum("requests").alias("requests"), F.sum("ok").alias("ok")))
+        ticks = mon.availability_from_counts(counts)
+        fired = mon.sustained_runs(ticks, [], hold_s)
         _append_changes(spark, fired, f"{out_dir}/alerts", [], batch_id)
 
     (requests.writeStream.foreachBatch(save)
@@ -76,9 +86,12 @@ def run_cpu_alerts(samples: DataFrame, out_dir: str, hold_s: int = 300) -> None:
     def save(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{out_dir}/samples/batch={batch_id}")
-        landed = spark.read.parquet(f"{out_dir}/samples").drop("batch")
+        touched = batch.select("instance").distinct()
+        landed = (spark.read.parquet(f"{out_dir}/samples").drop("batch")
+                  .join(touched, "instance", "left_semi"))
         fired = mon.sustained_runs(mon.counter_utilization(landed), ["instance"], hold_s)
-        _append_changes(spark, fired, f"{out_dir}/alerts", ["instance"], batch_id)
+        _append_changes(spark, fired, f"{out_dir}/alerts", ["instance"], batch_id,
+                        scope=touched)
 
     (samples.where(F.col("mode") == "idle").writeStream.foreachBatch(save)
      .option("checkpointLocation", f"{out_dir}/_checkpoint")

@@ -75,3 +75,26 @@ def test_stream_cpu_alerts_equal_batch(spark):
     assert expected.count() > 0
     got = stream_jobs.stream_cpu_alerts(spark, d)
     assert diff(spark_rows(got), spark_rows(expected)) == ""
+
+
+def test_stream_cpu_alerts_across_batches(spark, tmp_path):
+    from reelflow.plans import monitoring as batch_jobs
+    from reelflow.streaming import alerts
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    samples = spark.read.parquet(os.path.join(d, "cpu_samples.parquet"))
+    folder = str(tmp_path / "samples")
+    # Three arrival batches cut by time, so instances span batches.
+    bounds = samples.selectExpr("percentile_approx(unix_seconds(ts), array(0.33, 0.66))").first()[0]
+    parts = [F.unix_seconds("ts") < bounds[0],
+             (F.unix_seconds("ts") >= bounds[0]) & (F.unix_seconds("ts") < bounds[1]),
+             F.unix_seconds("ts") >= bounds[1]]
+    for i, cond in enumerate(parts):
+        samples.where(cond).coalesce(1).write.parquet(f"{folder}/part={i}")
+    out = str(tmp_path / "out")
+    stream = (spark.readStream.schema(alerts.CPU_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(folder))
+    alerts.run_cpu_alerts(stream, out)
+    got = alerts.alert_view(spark, f"{out}/alerts", ["instance"])
+    expected = batch_jobs.cpu_alerts(spark, d).select("instance", *alerts.ALERT_COLUMNS)
+    assert expected.count() > 0
+    assert diff(spark_rows(got), spark_rows(expected)) == ""
