@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.functions.rows import attach_row
 
 LN2 = math.log(2.0)
 
@@ -57,8 +58,8 @@ def js_against(dist: DataFrame, baseline: DataFrame, key: str) -> DataFrame:
     p = baseline.select(key, F.col("share").alias("p"))
     tot_p = baseline.agg(F.sum("share").alias("tp"))
     tot_q = dist.groupBy("period").agg(F.sum("share").alias("tq"))
-    both = (dist.select("period", key, F.col("share").alias("q")).join(p, key)
-            .join(F.broadcast(tot_p), how="left").join(tot_q, "period")
+    both = (attach_row(dist.select("period", key, F.col("share").alias("q")).join(p, key),
+                       tot_p).join(tot_q, "period")
             .select("period", (F.col("p") / F.col("tp")).alias("p"),
                     (F.col("q") / F.col("tq")).alias("q")))
     mid = (F.col("p") + F.col("q")) / 2

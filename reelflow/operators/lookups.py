@@ -52,9 +52,10 @@ def classify_replies(movie_fetches: DataFrame,
 
 
 def usable(fetches: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    """Fetch rows whose reply counts."""
-    return reply_validity(fetches, required).where("is_valid").drop(
-        "is_valid", "reason")
+    """Fetch rows whose reply counts. The status test is stated on its own
+    so that it reaches the Parquet scan."""
+    ok = fetches.where(F.col("status_code") == 200)
+    return reply_validity(ok, required).where("is_valid").drop("is_valid", "reason")
 
 
 def _texts(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:

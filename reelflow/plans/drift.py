@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.functions.rows import attach_row
 from reelflow.functions.text import month_label
 from reelflow.operators import drift, logs
 from reelflow.plans.ingest import validate_log
@@ -164,7 +165,7 @@ def _compare(dist: DataFrame, profile: DataFrame, base: str,
     b = profile.where(F.col("period") == base).select(
         F.col("rows").alias("b_rows"), F.col("activity_mean").alias("b_mean"))
     cur = profile.join(periods, "period", "left_semi")
-    d = cur.join(js, "period", "left").join(F.broadcast(b), how="left")
+    d = attach_row(cur.join(js, "period", "left"), b)
     change = F.abs(F.col("activity_mean") - F.col("b_mean")) / F.col("b_mean")
     ratio = F.col("rows") / F.col("b_rows")
     return d.select("period", "rows", F.col("js").alias("rating_js"),
@@ -188,8 +189,7 @@ def detect_drift(spark: SparkSession, data_dir: str,
     b_rows = counts.where("period = 'baseline'").select(F.col("rows").alias("baseline_rows"))
     c_rows = counts.where("period = 'current'").select(F.col("rows").alias("current_rows"))
     has_base = F.coalesce(F.col("baseline_rows"), F.lit(0)) > 0
-    out = (slots.join(d, "period", "left").join(F.broadcast(b_rows), how="left")
-           .join(F.broadcast(c_rows), how="left"))
+    out = attach_row(attach_row(slots.join(d, "period", "left"), b_rows), c_rows)
     return out.select(
         F.coalesce("baseline_rows", F.lit(0)).cast("bigint").alias("baseline_rows"),
         F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
@@ -245,7 +245,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = monthly_drift(spark, data_dir).agg(
         F.count(F.lit(1)).alias("months_compared"),
         F.count_if("drift_detected").alias("months_drifted"))
-    return (quality.join(base, how="left").join(reports, how="left").select(
+    return (attach_row(attach_row(quality, base), reports).select(
         "total_records", "valid_records", "schema_violations", "violation_rate",
         F.lit(config.DRIFT_THRESHOLD).alias("drift_threshold"),
         F.col("baseline_month").isNotNull().alias("baseline_established"),

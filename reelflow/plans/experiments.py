@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.functions.rows import attach_row
 from reelflow.operators import experiments as ops
 from reelflow.operators import logs
 from reelflow.plans.log_sql import EVENTS_CTE
@@ -138,10 +139,10 @@ def ab_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ops.two_sample_t_test(trials, _arm_backend(arms, "A"),
                               _arm_backend(arms, "B")).select(
         "t_stat", F.col("p_value").alias("t_p"))
-    tests = chi.join(t, how="left")
-    report = (arms_df.select("variant", "backend", "weight")
-              .join(summary, "backend", "left").join(box, "backend", "left")
-              .join(F.broadcast(tests), how="left")
+    tests = attach_row(chi, t)
+    report = (attach_row(arms_df.select("variant", "backend", "weight")
+                         .join(summary, "backend", "left").join(box, "backend", "left"),
+                         tests)
               .select("variant", "backend", "weight",
                       F.coalesce("trials", F.lit(0)).cast("bigint").alias("trials"),
                       "mean_s", "std_s", "median_s", "chi2", "chi2_p", "t_stat", "t_p"))
