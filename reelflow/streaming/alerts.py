@@ -73,9 +73,11 @@ def run_availability_alerts(records: DataFrame, out_dir: str, hold_s: int = 120)
         fired = mon.sustained_runs(ticks, [], hold_s)
         _append_changes(spark, fired, f"{out_dir}/alerts", [], batch_id)
 
-    (requests.writeStream.foreachBatch(save)
-     .option("checkpointLocation", f"{out_dir}/_checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
+    with monitors.state_partitions(records.sparkSession):
+        q = (requests.writeStream.foreachBatch(save)
+             .option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 CPU_SCHEMA = "ts timestamp, instance string, cpu int, mode string, value double"
