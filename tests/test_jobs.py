@@ -146,3 +146,18 @@ def test_latency_quantiles_rank_error(spark, sf001):
             assert v in set(lat)
             assert (lat < v).sum() <= q * n + 0.005 * n
             assert (lat <= v).sum() >= q * n - 0.005 * n
+
+
+def test_hybrid_with_fallback(spark, sf001):
+    got = serving.hybrid_with_fallback(spark, sf001)
+    hybrid = serving.recommend_hybrid(spark, sf001).select("user_id", "rank", "movie_id")
+    assert got.where("source = 'hybrid'").select("user_id", "rank", "movie_id") \
+        .exceptAll(hybrid).count() == 0
+    assert hybrid.exceptAll(got.where("source = 'hybrid'")
+                            .select("user_id", "rank", "movie_id")).count() == 0
+    pool = {r.movie_id for r in models.top_rated_items(spark, sf001).collect()}
+    popular = (got.where("source = 'popular'").groupBy("user_id")
+               .agg(F.collect_set("movie_id").alias("s")).collect())
+    assert popular and all(set(r.s) == pool for r in popular)
+    both = got.groupBy("user_id").agg(F.countDistinct("source").alias("n"))
+    assert both.where("n > 1").count() == 0
