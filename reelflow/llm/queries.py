@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import suffix_tree
+from reelflow.llm import decontamination, quality_rules, suffix_tree
 from reelflow.sources.tables import read_table
 
 
@@ -22,3 +22,21 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_tree.score(docs, tree, keep=["doc_id"]).select(
         "doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements, failure bits and the current policy's verdict for all documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = quality_rules.ledger(docs)
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       (~quality_rules.passes("base-1")).alias("base_failed"),
+                       quality_rules.passes("web-1").alias("kept"), "failures")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents that lie in passages of benchmark items."""
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"),
+                                          read_table(spark, data_dir, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        decontamination.contaminated().alias("contaminated"), "passages")

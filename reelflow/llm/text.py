@@ -176,20 +176,22 @@ def without(df: DataFrame, names: Iterable[str]) -> list[str]:
 
 def with_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
                  make: Callable[[pa.Array], dict], keep: list[str] | None = None,
-                 where: Callable[[dict], np.ndarray] | None = None) -> DataFrame:
+                 where: Callable[[dict], np.ndarray] | None = None,
+                 also: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``df`` with columns that ``make`` computes from a batch of texts.
 
     ``keep``: the columns to carry (all by default); one with the name of a new
     column gives way to it. ``where`` gets the new columns and selects rows.
+    ``also``: further columns that ``make`` gets after the texts.
     """
     names = [f.name for f in fields]
     kept = [c for c in without(df, names) if keep is None or c in keep]
-    inputs = [*kept, *([] if text_col in kept else [text_col])]
+    inputs = [*kept, *dict.fromkeys(c for c in (text_col, *also) if c not in kept)]
     schema = T.StructType([*(df.schema[c] for c in kept), *fields])
 
     def run(batches):
         for batch in batches:
-            made = make(batch.column(inputs.index(text_col)))
+            made = make(*(batch.column(inputs.index(c)) for c in (text_col, *also)))
             out = pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], *(pa.array(made[n]) for n in names)],
                 names=[*kept, *names])
