@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import decontamination, quality_rules, suffix_tree
+from reelflow.llm import decontamination, packing, quality_rules, sharding, simhash, suffix_tree
+from reelflow.llm import text as tx
 from reelflow.sources.tables import read_table
 
 
@@ -40,3 +43,24 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         decontamination.contaminated().alias("contaminated"), "passages")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of at most 1024 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                          keep=["doc_id"])
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component it belongs to."""
+    prints = tx.stored(simhash.fingerprints(read_table(spark, data_dir, "documents"), keep=["doc_id"]))
+    return simhash.components(prints, "doc_id").select(
+        "doc_id", simhash.hexadecimal().alias("fingerprint"), "component_id")
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, equal texts together."""
+    dealt = sharding.assign(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
