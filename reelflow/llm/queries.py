@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import decontamination, packing, quality_rules, sharding, simhash, suffix_tree
+from reelflow.llm import (decontamination, packing, quality_classifier, quality_rules, sharding,
+                          simhash, suffix_tree, toxicity, warc)
 from reelflow.llm import text as tx
+from reelflow.llm.learning import labelled_sample
 from reelflow.sources.tables import read_table
 
 
@@ -64,3 +66,33 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = sharding.assign(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from two thirds of
+    the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1)
+    weights = quality_classifier.fit(labelled_sample(docs, labels, "quality"))
+    return quality_classifier.score(docs, weights, keep=["doc_id"]).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from three quarters of the
+    labelled ones, and its offending sentences."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
+    weights = toxicity.fit(labelled_sample(docs, labels, "toxic"))
+    return toxicity.score(docs, weights, keep=["doc_id"]).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "offending")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back as merged capture histories."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"))
+    return warc.capture_histories(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at",
+        "part", "place")
