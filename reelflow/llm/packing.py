@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from reelflow.llm import text as tx
 
-_KEPT_CHUNKS = 300_000
+_KEPT_CHUNKS = 200_000
 _SPACES = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

@@ -153,7 +153,7 @@ def _states(words: np.ndarray, keys: list[np.ndarray], counts: list[np.ndarray],
         gain = np.bincount(before, counts[k + 1] * np.log(ratio[-1] / expected), len(counts[k]))
         rest, other = (np.maximum(1 - np.bincount(before, p, len(counts[k])), 1e-9)
                        for p in (ratio[-1], expected))
-        gain += counts[k] * rest * np.log(rest / other)
+        gain = gain + counts[k] * rest * np.log(rest / other)
         kept.append((gain >= min_evidence) & (np.bincount(before, minlength=len(gain)) > 0))
         suffix.append(shorter)
     for k in range(len(kept) - 1, 0, -1):  # a state's suffixes are states too

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from reelflow.session import checkpoint_dir
 
 # Rows handed to Python at a time; bounds a worker's memory when texts are long.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 _WHITESPACE = b" \t\n\x0b\x0c\r"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
