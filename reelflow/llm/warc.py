@@ -94,10 +94,11 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         F.octet_length(block), F.lit(_END))
     (known.select(F.concat(head, block)).write.option("lineSep", _END)
      .option("maxRecordsPerFile", file_records).text(folder))
-    # Boundaries only balance the work, so a sample of bounded size will do.
-    sample = rows.select("url", "at", "id").orderBy(F.xxhash64("id", "url"), "id", "url").limit(10_000).collect()
+    # Boundaries only balance the work, so a sample of about 10,000 pages will do.
+    count = pages.count()
+    sample = rows.select("url", "at", "id").sample(min(1.0, 10_000 / max(count, 1)), seed=7).collect()
     keys = sorted(_order(url_key(url), at, page) for url, at, page in sample)
-    parts = -(-pages.count() // part_rows)
+    parts = -(-count // part_rows) if keys else 1
     return Archives(folder, [keys[len(keys) * i // parts] for i in range(1, parts)])
 
 
