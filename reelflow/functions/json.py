@@ -14,8 +14,12 @@ INTEGER_TEXT_RE = r"^-?\d+$"
 
 
 def parsed(body: Column) -> Column:
-    """VARIANT of a body, null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of a body, null when it is not valid JSON. The parser stops after the
+    first value, so the body is read as the only element of a list: text after the
+    value is then an error or a second element."""
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(),
+                  F.variant_get(listed, "$[0]", "variant"))
 
 
 def kind(variant: Column, key: str | None = None) -> Column:

@@ -49,8 +49,9 @@ def parse_int(c: Column) -> Column:
 
 
 def parse_finite_decimal(c: Column) -> Column:
-    """A plain decimal number (no NaN or infinity), else null."""
-    return F.when(c.rlike(DECIMAL_RE), c.try_cast("double"))
+    """A plain decimal number that a double can hold (no NaN or infinity), else null."""
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_RE) & (F.abs(value) < float("inf")), value)
 
 
 def utc_wall(ts: Column) -> Column:

@@ -9,16 +9,11 @@ from reelflow.functions.stats import (chi_square_upper_tail,
                                       student_t_two_sided, unit_hash)
 from reelflow.operators.skew import exact_quantiles, global_positions
 
-MAX_ARMS = 1_000
-
 
 def arm_rows(arms: DataFrame) -> list:
     """The router's arm settings, sorted by variant. A configuration table
-    of a handful of rows; ``MAX_ARMS`` guards the driver."""
-    rows = arms.orderBy("variant").limit(MAX_ARMS + 1).collect()
-    if len(rows) > MAX_ARMS:
-        raise ValueError("too many arms")
-    return rows
+    written by hand, of a handful of rows."""
+    return arms.orderBy("variant").collect()
 
 
 def assign_weighted(requests: DataFrame, arms: list, salt: str = "ab") -> DataFrame:

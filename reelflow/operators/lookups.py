@@ -197,22 +197,29 @@ def exported_user_ids(user_fetches: DataFrame) -> DataFrame:
         F.col("user_id_text").isNotNull() & (F.col("user_id_text") != ""))
 
 
-def genre_vocabulary(catalog: DataFrame, limit: int = 10_000) -> list[str]:
-    """Distinct genre names of a catalog, sorted. The list is small by
-    nature; ``limit`` guards the driver against a corrupt catalog."""
-    names = (catalog.select(F.explode("genres").alias("g")).distinct()
-             .orderBy("g").limit(limit + 1).collect())
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct genre names")
-    return [r.g for r in names]
+def genre_vocabulary(catalog: DataFrame) -> list[str]:
+    """Distinct genre names of a catalog, sorted. They become columns, so they
+    are as few as a table's columns can be."""
+    names = catalog.select(F.explode("genres").alias("g")).where("g IS NOT NULL").distinct()
+    return [r.g for r in names.orderBy("g").collect()]
 
 
 def one_hot_genres(catalog: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One 0/1 column per genre name, in sorted order."""
-    return catalog.select(
-        "movie_id",
-        *[F.array_contains("genres", g).cast("int").alias(g)
-          for g in sorted(vocabulary)])
+    """One 0/1 column per genre name, in sorted order.
+
+    Column names don't differ by case alone in most tables, so a name that repeats an
+    earlier one in other case gets a number: ``Drama``, ``drama_2``.
+    """
+    taken = {"movie_id"}
+    columns = []
+    for genre in sorted(vocabulary):
+        name, n = genre, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{genre}_{n}"
+        taken.add(name.lower())
+        columns.append(F.array_contains("genres", genre).cast("int").alias(name))
+    return catalog.select("movie_id", *columns)
 
 
 def drop_empty_columns(df: DataFrame) -> DataFrame:

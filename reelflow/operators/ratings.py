@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.functions.rows import attach_row
 
 EVENT_ORDER = ("ts", "kafka_partition", "seq")
 
@@ -26,12 +27,17 @@ def latest_ratings(m: DataFrame) -> DataFrame:
             .agg(F.max_by("rating", event_order()).alias("rating")))
 
 
-def rating_matrix(r: DataFrame, movies: list[str]) -> DataFrame:
-    """Users by movies, zero where a user has no rating. ``movies`` names
-    the columns; a dense matrix only suits a bounded movie list, so models
-    use the long form R instead."""
-    return (r.groupBy("user_id").pivot("movie_id", movies)
-            .agg(F.first("rating")).fillna(0))
+def rating_matrix(r: DataFrame, movies: DataFrame) -> DataFrame:
+    """Users by movies as one sparse vector per user: ``size`` (number of
+    movies), ``indices`` of the movies with a rating, ascending, and their
+    ``values``; everywhere else the matrix holds 0. ``movies`` gives each
+    movie_id its ``index``, so any number of movies fits."""
+    size = movies.agg(F.count(F.lit(1)).alias("size"))
+    cells = F.sort_array(F.collect_list(F.struct("index", "rating")))
+    rows = r.join(movies, "movie_id").groupBy("user_id").agg(cells.alias("cells"))
+    return attach_row(rows, size).select(
+        "user_id", "size", F.col("cells.index").alias("indices"),
+        F.col("cells.rating").alias("values"))
 
 
 def item_features(m: DataFrame,

@@ -15,33 +15,29 @@ from pyspark.sql import functions as F
 from reelflow.session import cut_lineage
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int,
-             max_keys: int = 100_000) -> list:
-    """Keys with more than ``threshold`` rows. At most ``rows / threshold``
-    keys can qualify; ``max_keys`` bounds what reaches the driver."""
-    found = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > threshold).select(key)
-             .limit(max_keys + 1).collect())
-    if len(found) > max_keys:
-        raise ValueError(f"more than {max_keys} keys above {threshold} rows; "
-                         "raise the threshold")
-    return [r[0] for r in found]
+def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
+    """The keys with more than ``threshold`` rows, as a stored one-column table."""
+    return cut_lineage(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                       .where(F.col("_n") > threshold).select(key))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: str,
-                hot: list, salts: int) -> DataFrame:
+                hot: DataFrame, salts: int) -> DataFrame:
     """Inner equi-join on ``key`` where each hot key's left rows are split
     over ``salts`` buckets by a hash of ``spread_by`` and its right rows are
-    copied to every bucket. Cold keys join as usual."""
-    if not hot or salts <= 1:
+    copied to every bucket. Cold keys join as usual.
+
+    Hot keys are few, as each stands for many rows, so their table is normally
+    joined by broadcast; Spark measures it and shuffles a larger one."""
+    if salts <= 1 or hot.isEmpty():
         return left.join(right, key)
-    is_hot = F.col(key).isin(hot)
-    lhs = left.withColumn("_salt", F.when(
-        is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
-        .otherwise(F.lit(0)).cast("int"))
-    rhs = right.withColumn("_salt", F.explode(F.when(
-        is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.array(F.lit(0)))))
+    marks = hot.withColumn("_hot", F.lit(True))
+    lhs = left.join(marks, key, "left").withColumn("_salt", F.when(
+        F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int")).drop("_hot")
+    rhs = right.join(marks, key, "left").withColumn("_salt", F.explode(F.when(
+        F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+        .otherwise(F.array(F.lit(0))))).drop("_hot")
     return lhs.join(rhs, [key, "_salt"]).drop("_salt")
 
 

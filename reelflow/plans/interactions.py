@@ -44,6 +44,13 @@ def _restricted(fetches: DataFrame, ids: DataFrame, col: str) -> DataFrame:
     return fetches.join(ids, fetches[col] == ids["id"], "left_semi")
 
 
+def _naming(movie_fetches: DataFrame, ids: DataFrame) -> DataFrame:
+    """Replies whose body names one of ``ids``. The catalog is keyed by that id,
+    which may differ from the one asked for."""
+    return movie_fetches.join(
+        ids, F.get_json_object(movie_fetches["body"], "$.id") == ids["id"], "left_semi")
+
+
 def _merged(spark: SparkSession, data_dir: str,
             cutoff: dt.datetime = config.RECENT_CUTOFF):
     # Used three times below (ratings, movie ids, user ids): materialise once.
@@ -51,8 +58,7 @@ def _merged(spark: SparkSession, data_dir: str,
     ratings = common.where(F.col("kind") == "rating")
     movie_ids = common.select(F.col("movie_id").alias("id")).distinct()
     user_ids = common.select(F.col("user_id").alias("id")).distinct()
-    movie_fetches = _restricted(read_table(spark, data_dir, "movie_fetches"),
-                                movie_ids, "movie_id")
+    movie_fetches = _naming(read_table(spark, data_dir, "movie_fetches"), movie_ids)
     user_fetches = _restricted(read_table(spark, data_dir, "user_fetches"),
                                user_ids, "user_id")
     catalog = lookups.build_movie_catalog(movie_fetches)
@@ -87,13 +93,14 @@ def prepare_interactions(spark: SparkSession, data_dir: str,
                       f"{out}/recent_common", partition_by=["kind"])
     # Later steps read the written table, so the log is parsed only once more.
     common = spark.read.parquet(f"{out}/recent_common")
-    movie_fetches = _restricted(read_table(spark, data_dir, "movie_fetches"),
-                                common.select(F.col("movie_id").alias("id")).distinct(),
+    movie_ids = common.select(F.col("movie_id").alias("id")).distinct()
+    movie_fetches = _restricted(read_table(spark, data_dir, "movie_fetches"), movie_ids,
                                 "movie_id")
     user_fetches = _restricted(read_table(spark, data_dir, "user_fetches"),
                                common.select(F.col("user_id").alias("id")).distinct(),
                                "user_id")
-    sinks.write_table(lookups.build_movie_catalog(movie_fetches), f"{out}/catalog")
+    named = _naming(read_table(spark, data_dir, "movie_fetches"), movie_ids)
+    sinks.write_table(lookups.build_movie_catalog(named), f"{out}/catalog")
     sinks.write_table(lookups.build_user_table(user_fetches), f"{out}/users")
     counts = lookups.enrichment_counts(
         lookups.classify_replies(movie_fetches, user_fetches))

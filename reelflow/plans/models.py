@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.operators import ratings, recommenders, similarity
+from reelflow.operators.skew import global_positions
 from reelflow.plans.interactions import interaction_table
 from reelflow.plans.model_sql import (DATASET_SUMMARY_SQL, ITEM_AUDIENCE_SQL,
                                       ITEM_FEATURES_SQL, LATEST_RATINGS_SQL,
@@ -23,8 +24,6 @@ __all__ = ["DATASET_SUMMARY_SQL", "ITEM_AUDIENCE_SQL", "ITEM_FEATURES_SQL",
            "USER_GENRE_PROFILE_SQL", "WATCHED_ITEMS_SQL", "USER_SIMILARITY_SQL",
            "NEAREST_NEIGHBORS_SQL", "ITEM_SIMILARITY_SQL"]
 
-MAX_MATRIX_COLUMNS = 10_000
-
 
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """M, materialised once for jobs that read it several times."""
@@ -42,15 +41,16 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.latest_ratings(interaction_table(spark, data_dir))
 
 
+def movie_index(r: DataFrame) -> DataFrame:
+    """``movie_id, index``: the rated movies numbered from 0 in order of their ids."""
+    numbered = global_positions(r.select("movie_id").distinct(), "movie_id", name="index")
+    return numbered.select("movie_id", (F.col("index") - 1).alias("index"))
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R pivoted to users by movies with zeros in the gaps. The movie list
-    becomes columns, so it is bounded and checked."""
+    """R as users by movies with zeros in the gaps: one sparse vector per user."""
     r = latest(spark, data_dir)
-    movies = [row.movie_id for row in r.select("movie_id").distinct()
-              .orderBy("movie_id").limit(MAX_MATRIX_COLUMNS + 1).collect()]
-    if len(movies) > MAX_MATRIX_COLUMNS:
-        raise ValueError("too many movies for a dense matrix; use R")
-    return ratings.rating_matrix(r, movies)
+    return ratings.rating_matrix(r, movie_index(r))
 
 
 def item_features(spark: SparkSession, data_dir: str) -> DataFrame:

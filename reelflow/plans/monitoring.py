@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.operators import interactions, logs
+from reelflow.functions.rows import attach_row
+from reelflow.functions.text import utc_date
+from reelflow.operators import interactions, logs, lookups
 from reelflow.operators import monitoring as ops
 from reelflow.plans.log_sql import EVENTS_CTE
 from reelflow.sources.tables import read_table
@@ -180,6 +182,38 @@ def availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.availability(request_events(spark, data_dir))
 
 
+def watch_minutes_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes watched and viewers per movie and UTC day. A minute that a user asks
+    for again on the same day counts once."""
+    watches = logs.parse_watch_events(read_table(spark, data_dir, "movielog")).where(
+        "ts IS NOT NULL AND user_id IS NOT NULL AND minute_watched IS NOT NULL")
+    minutes = watches.select(utc_date(F.col("ts")).alias("day"), "movie_id", "user_id",
+                             "minute_watched").distinct()
+    per_user = minutes.groupBy("day", "movie_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("day", "movie_id").agg(
+        F.sum("n").alias("minutes"), F.count(F.lit(1)).alias("viewers"))
+
+
+WATCH_MINUTES_BY_MOVIE_SQL = "WITH " + EVENTS_CTE + """
+SELECT CAST(ts AS DATE) AS day, movie_id, count(DISTINCT (user_id, minute_watched)) AS minutes,
+       count(DISTINCT user_id) AS viewers
+FROM watches WHERE ts IS NOT NULL AND user_id IS NOT NULL AND minute_watched IS NOT NULL
+GROUP BY ALL"""
+
+
+def served_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of catalog movies in the lists that each host served on each UTC day."""
+    served = logs.parse_request_events(read_table(spark, data_dir, "movielog")).where(
+        "status = 200 AND ts IS NOT NULL").select(
+        utc_date(F.col("ts")).alias("day"), "host", F.explode_outer("items").alias("movie_id")).distinct()
+    catalog = lookups.build_movie_catalog(read_table(spark, data_dir, "movie_fetches")).select(
+        "movie_id", F.lit(1).alias("known"))
+    found = served.join(catalog, "movie_id", "left").groupBy("day", "host").agg(
+        F.count("known").alias("served_movies"))
+    return attach_row(found, catalog.agg(F.count(F.lit(1)).alias("catalog_movies"))).select(
+        "*", F.try_divide("served_movies", "catalog_movies").alias("coverage"))
+
+
 def availability_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low-availability alerts: breaches held for two minutes."""
     runs = ops.sustained_runs(availability(spark, data_dir), [], 120)

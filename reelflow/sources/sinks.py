@@ -37,6 +37,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store that Spark knows is a single file."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def publish_version(df: DataFrame, table_dir: str) -> str:
     """Replace a served table atomically.
 

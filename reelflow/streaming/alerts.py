@@ -25,14 +25,18 @@ from reelflow.streaming import monitors
 ALERT_COLUMNS = ["started_at", "fired_at", "ended_at"]
 
 
-def alert_view(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame | None:
-    """Current alerts of an alert log: the latest state per alert."""
+def alert_view(spark: SparkSession, log_dir: str, keys: list[str],
+               before: int | None = None) -> DataFrame | None:
+    """Current alerts of an alert log: the latest state per alert. With ``before``,
+    as the log stood before that batch."""
     try:
         log = spark.read.parquet(log_dir)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
+    if before is not None:
+        log = log.where(F.col("batch") < before)
     latest = Window.partitionBy(*keys, "started_at").orderBy(F.col("batch").desc())
     return (log.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
             .where(~F.col("withdrawn")).select(*keys, *ALERT_COLUMNS))
@@ -42,7 +46,8 @@ def _append_changes(spark, fired: DataFrame, log_dir: str, keys: list[str],
                     batch_id: int, scope: DataFrame | None = None) -> None:
     """Append the difference between ``fired`` and the log's current view;
     with ``scope`` (rows of ``keys``), only alerts of those keys compare."""
-    current = alert_view(spark, log_dir, keys)
+    # A batch that is replayed must not see what it wrote itself.
+    current = alert_view(spark, log_dir, keys, before=batch_id)
     if current is not None and scope is not None:
         current = current.join(scope, keys, "left_semi")
     rows = fired.select(*keys, *ALERT_COLUMNS)

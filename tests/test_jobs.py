@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import lookups, similarity
 from reelflow.plans import lookups as lookup_jobs
-from reelflow.plans import models, serving
+from reelflow.plans import interactions, models, monitoring, serving
 from reelflow.sources import fetch, sinks
+from reelflow.streaming import monitors
+from reelflow.functions.text import parse_finite_decimal
 
 
 def test_one_hot_matches_genre_lists(spark, sf001):
     wide = lookup_jobs.one_hot_genres(spark, sf001)
     catalog = {r.movie_id: set(r.genres) for r in lookup_jobs.movie_catalog(spark, sf001).collect()}
-    genres = [c for c in wide.columns if c != "movie_id"]
-    assert genres == sorted(genres) and genres
+    columns = [c for c in wide.columns if c != "movie_id"]
+    genres = sorted(set().union(*catalog.values()))
+    assert len(columns) == len(genres)
     for row in wide.collect():
-        assert {g for g in genres if row[g] == 1} == catalog[row.movie_id]
+        assert {g for g, c in zip(genres, columns) if row[c] == 1} == catalog[row.movie_id]
+
+
+def test_one_hot_of_names_that_differ_by_case_can_be_written(spark, tmp_path):
+    catalog = spark.createDataFrame([("a", ["Drama"]), ("b", ["drama", "War"])],
+                                    "movie_id string, genres array<string>")
+    wide = lookups.one_hot_genres(catalog, lookups.genre_vocabulary(catalog))
+    wide.write.parquet(str(tmp_path / "wide"))
+    rows = {r.movie_id: r.asDict() for r in spark.read.parquet(str(tmp_path / "wide")).collect()}
+    assert rows["a"] == {"movie_id": "a", "Drama": 1, "War": 0, "drama_2": 0}
+    assert rows["b"] == {"movie_id": "b", "Drama": 0, "War": 1, "drama_2": 1}
 
 
 def test_drop_empty_columns(spark):
@@ -34,12 +47,12 @@ def test_drop_empty_columns_on_catalog(spark, sf001):
 
 
 def test_rating_matrix_holds_latest_ratings(spark, sf001):
-    matrix = models.rating_matrix(spark, sf001).toPandas().set_index("user_id")
-    r = models.latest(spark, sf001).toPandas()
-    assert len(matrix) == r.user_id.nunique()
-    assert int((matrix != 0).sum().sum()) == int((r.rating != 0).sum())
-    for row in r.itertuples():
-        assert matrix.loc[row.user_id, row.movie_id] == row.rating
+    r = models.latest(spark, sf001)
+    names = {x["index"]: x.movie_id for x in models.movie_index(r).collect()}
+    assert sorted(names) == [*range(len(names))]
+    cells = {(u.user_id, names[i]): v for u in models.rating_matrix(spark, sf001).collect()
+             for i, v in zip(u.indices, u["values"]) if u.size == len(names)}
+    assert cells == {(x.user_id, x.movie_id): x.rating for x in r.collect()}
 
 
 def test_approx_neighbors_without_binding_caps_are_exact(spark, sf001):
@@ -161,3 +174,50 @@ def test_hybrid_with_fallback(spark, sf001):
     assert popular and all(set(r.s) == pool for r in popular)
     both = got.groupBy("user_id").agg(F.countDistinct("source").alias("n"))
     assert both.where("n > 1").count() == 0
+
+
+def test_catalog_reply_counts_for_the_movie_its_body_names(spark, tmp_path):
+    """A made-up log and lookup whose reply carries another id than was asked for."""
+    d = str(tmp_path)
+    lines = ["2025-02-20T10:00:00,5,GET /data/m/b+2000/1.mpg", "2025-02-20T11:00:00,5,GET /rate/b+2000=4"]
+    spark.createDataFrame([(0, i, "t", None, x) for i, x in enumerate(lines)],
+                          monitors.MOVIELOG_SCHEMA).write.parquet(f"{d}/movielog.parquet")
+    body = '{"id": "b+2000", "title": "B", "genres": []}'
+    at = "fetched_at timestamp, status_code int, body string"
+    spark.createDataFrame([("asked", None, 200, body)], f"movie_id string, {at}").write.parquet(
+        f"{d}/movie_fetches.parquet")
+    spark.createDataFrame([(5, None, 200, '{"user_id": 5, "age": 30, "gender": "M"}')],
+                          f"user_id long, {at}").write.parquet(f"{d}/user_fetches.parquet")
+    for job in (interactions.merge_interactions, interactions.prepare_interactions):
+        assert [(r.user_id, r.movie_id, r.rating) for r in job(spark, d).collect()] == [(5, "b+2000", 4)]
+
+
+def test_replies_must_be_one_json_value(spark):
+    bodies = {'{"user_id": 1}': None, '{"user_id": 1} x': "not_json", '{"user_id": 1}, 2': "not_json",
+              "": "not_json", "[]": "not_object", "{}": "missing_keys", "{": "not_json"}
+    rows = spark.createDataFrame([(200, b) for b in bodies], "status_code int, body string")
+    found = {r.body: r.reason for r in lookups.reply_validity(rows, ("user_id",)).collect()}
+    assert found == bodies
+
+
+def test_numbers_too_large_for_a_double_are_no_decimals(spark):
+    row = spark.createDataFrame([("1e999", "1e3", "NaN")], "a string, b string, c string").select(
+        *[parse_finite_decimal(F.col(c)) for c in "abc"]).first()
+    assert tuple(row) == (None, 1000.0, None)
+
+
+def test_minutes_and_coverage_on_worked_rows(spark, tmp_path):
+    """A made-up day: user 1 asks for minutes 0, 1 and 1 again, user 2 for minute 1."""
+    d = str(tmp_path)
+    at = "2025-01-05T10:00:00"
+    lines = [f"{at},{u},GET /data/m/m+1999/{m}.mpg" for u, m in ((1, 0), (1, 1), (1, 1), (2, 1))]
+    lines += [f"{at},9,recommendation request h:1, status 200, result: m+1999, gone+1, 5 ms"]
+    spark.createDataFrame([(0, i, "t", None, x) for i, x in enumerate(lines)],
+                          monitors.MOVIELOG_SCHEMA).write.parquet(f"{d}/movielog.parquet")
+    spark.createDataFrame([(200, f'{{"id": "{m}", "title": "", "genres": []}}') for m in ("m+1999", "other")],
+                          "status_code int, body string").selectExpr(
+        "'x' AS movie_id", "timestamp '2025-01-01' AS fetched_at", "*").write.parquet(f"{d}/movie_fetches.parquet")
+    minutes = monitoring.watch_minutes_by_movie(spark, d).first()
+    assert (str(minutes.day), minutes.movie_id, minutes.minutes, minutes.viewers) == ("2025-01-05", "m+1999", 3, 2)
+    served = monitoring.served_catalog_coverage(spark, d).first()
+    assert (served.served_movies, served.catalog_movies, served.coverage) == (1, 2, 0.5)

@@ -1,12 +1,13 @@
 """Streams equal their batch forms across micro-batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from reelflow.plans import ingest, monitoring
-from reelflow.streaming import jobs, monitors
+from reelflow.streaming import alerts, jobs, monitors
 from tests.support import diff, spark_rows
 
 
@@ -53,7 +54,6 @@ def test_stream_recall_equals_batch(spark, sf001):
 
 
 def test_stream_alerts_equal_batch_across_batches(spark, sf001):
-    from reelflow.streaming import alerts
     topic = _export(spark, sf001, 3)
     out = tempfile.mkdtemp(prefix="alerts-")
     alerts.run_availability_alerts(
@@ -79,7 +79,6 @@ def test_stream_cpu_alerts_equal_batch(spark):
 
 def test_stream_cpu_alerts_across_batches(spark, tmp_path):
     from reelflow.plans import monitoring as batch_jobs
-    from reelflow.streaming import alerts
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     samples = spark.read.parquet(os.path.join(d, "cpu_samples.parquet"))
     folder = str(tmp_path / "samples")
@@ -98,3 +97,39 @@ def test_stream_cpu_alerts_across_batches(spark, tmp_path):
     expected = batch_jobs.cpu_alerts(spark, d).select("instance", *alerts.ALERT_COLUMNS)
     assert expected.count() > 0
     assert diff(spark_rows(got), spark_rows(expected)) == ""
+
+
+def test_late_records_count_however_the_topic_is_cut(spark, tmp_path):
+    """A made-up topic: one file per batch, the last with a redelivered copy and records
+    that the broker took weeks before the others."""
+    def row(seq, day, line):
+        return 0, seq, "t", dt.datetime(2025, 2, day), f"2025-02-20T10:00:{seq:02d},5,{line}"
+    request = "recommendation request h:1, status 200, result: {}, 20 ms"
+    rows = [row(1, 20, "GET /data/m/a+1/1.mpg"), row(2, 21, request.format("a+1, b+2")),
+            row(3, 22, "GET /data/m/b+2/1.mpg"), row(3, 22, "GET /data/m/b+2/1.mpg"),
+            row(4, 1, "GET /data/m/c+3/1.mpg"), row(5, 2, request.format("c+3"))]
+    found = []
+    for name, groups in (("one", [rows]), ("many", [[r] for r in rows])):
+        topic = f"{tmp_path}/{name}"
+        for i, group in enumerate(groups):
+            spark.createDataFrame(group, monitors.MOVIELOG_SCHEMA).coalesce(1).write.parquet(f"{topic}/part={i}")
+        read = lambda: monitors.read_log_stream(spark, topic, 1, recursiveFileLookup=True)
+        jobs.run_ingest(read(), f"{topic}-ingest")
+        jobs.run_request_metrics(read(), f"{topic}-metrics")
+        jobs.run_live_recall(read(), f"{topic}-recall")
+        found.append([sorted(spark_rows(t)) for t in (
+            spark.read.parquet(f"{topic}-ingest/records").select("seq", "line"),
+            spark.read.parquet(f"{topic}-metrics/metrics").select("status", "requests", "latency_sum_s"),
+            jobs.final_gauge(spark, f"{topic}-recall"))])
+    assert found[0] == found[1]
+    assert [len(t) for t in found[0]] == [5, 1, 1] and found[0][1][0][1] == 2
+    assert found[0][2] == [(5, 0, 3, round(2 / 3, 6))]
+
+
+def test_a_replayed_batch_keeps_its_alerts(spark, tmp_path):
+    fired = spark.createDataFrame([(dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 2), dt.datetime(2025, 2, 3))],
+                                  "started_at timestamp, fired_at timestamp, ended_at timestamp")
+    log = str(tmp_path / "alerts")
+    for batch in (0, 0, 1, 1):
+        alerts._append_changes(spark, fired, log, [], batch)
+        assert alerts.alert_view(spark, log, []).count() == 1
