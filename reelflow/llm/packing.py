@@ -25,16 +25,18 @@ from tokenizers import Tokenizer
 
 from reelflow.llm import text as tx
 
-_KEPT_CHUNKS = 200_000
+_KEPT_CHUNKS = 400_000
+_KINDS = tx.shapes_alphabet().kind  # 0 white space, 1 other, 2 ASCII punctuation, 3 ASCII letter or digit
+_KINDS[:128][_KINDS[:128] == 1] = 3
 _SPACES = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 class Encoder:
     """Token ids of whole batches by a byte-level BPE tokenizer.
 
-    Such a tokenizer never joins a character to white space after it, so a text is cut
-    before each run of white space and only distinct chunks are encoded; frequent ones
-    are remembered. Texts with special tokens or with white space outside ASCII are
+    Such a tokenizer never joins a character to white space after it, nor a letter or digit
+    to punctuation after it, so texts are cut there and only distinct chunks are encoded;
+    frequent ones are remembered. Texts with special tokens or with white space outside ASCII are
     encoded in one piece.
     """
 
@@ -48,9 +50,9 @@ class Encoder:
         """The ids of each text as little-endian 32-bit numbers."""
         texts = pc.fill_null(texts, "")
         data, rows = tx.text_bytes(texts)
-        space = tx.words_alphabet().kind[data] == 0
+        kind = _KINDS[data]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = space[1:] & ~space[:-1]
+        cut[1:-1] = (kind[1:] == 0) & (kind[:-1] != 0) | (kind[1:] == 2) & (kind[:-1] == 3)
         for row in np.flatnonzero(pc.match_substring_regex(texts, self.whole).to_numpy(False)):
             cut[rows[row]:rows[row + 1]] = False
         cut[rows] = True
