@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow import config
-from reelflow.operators.similarity import genre_sets
+from reelflow.operators.similarity import genre_sets, ranked_neighbors
 from reelflow.operators.skew import global_positions, hot_keys, salted_join
 from reelflow.session import cut_lineage
 
@@ -32,12 +32,13 @@ def _settled(cands: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("found")))
 
 
-def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
+def neighbor_walk(r: DataFrame, sims: DataFrame, items_of: DataFrame,
                   exclude: DataFrame | None, top_n: int,
                   fill_zero: bool = True) -> DataFrame:
     """Candidate rows ``user_id, movie_id, p`` for every user of ``r``.
 
-    ``ranked`` holds ``user_id, rank, neighbor_id`` (positive similarity);
+    ``sims`` holds ``user_id, neighbor_id, sim`` (positive similarity), of
+    which each step ranks only the first K for the users it still needs;
     ``items_of`` maps ``neighbor_id`` to the ``movie_id`` it offers;
     ``exclude`` lists ``user_id, movie_id`` pairs that never count. Each
     user's rows reach at least the position where its ``top_n``-th distinct
@@ -45,15 +46,17 @@ def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
     """
     spark = r.sparkSession
     users = r.select("user_id").distinct()
-    n_pos = ranked.groupBy("user_id").agg(F.max("rank").alias("n_pos"))
+    n_pos = sims.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_pos"))
     pending = cut_lineage(users.join(n_pos, "user_id", "left")
                           .fillna(0, ["n_pos"]))
     offers = items_of.select("neighbor_id", "movie_id")
     hot = hot_keys(offers, "neighbor_id", HOT_OFFERS)
 
     def candidates(who: DataFrame, k: int) -> DataFrame:
-        nb = (ranked.where(F.col("rank") <= k)
-              .join(who.select("user_id"), "user_id", "left_semi"))
+        # The first step is for all users: tasks cut their rows to K before any shuffle.
+        theirs = sims if k == FIRST_NEIGHBORS else sims.join(
+            who.select("user_id"), "user_id", "left_semi")
+        nb = ranked_neighbors(theirs, "user_id", k)
         c = salted_join(nb, offers, "neighbor_id", "user_id", hot, SALTS).select(
             "user_id", "movie_id", F.col("rank").alias("p"))
         if exclude is not None:
@@ -97,7 +100,7 @@ def neighbor_walk(r: DataFrame, ranked: DataFrame, items_of: DataFrame,
             F.lit(1), F.lit(min(prefix, total)).cast("long"))).alias("g"))
             .join(order, "g")
             .where(F.col("user_id") != F.col("neighbor_id"))
-            .join(ranked.select("user_id", "neighbor_id"),
+            .join(sims.select("user_id", "neighbor_id"),
                   ["user_id", "neighbor_id"], "left_anti")
             .join(pending.select("user_id", "n_pos"), "user_id"))
         walk = walk.withColumn("p", F.col("n_pos") + F.row_number().over(
@@ -162,7 +165,7 @@ def order_by_first(cands: DataFrame, top_n: int) -> DataFrame:
                     F.col("first").cast("int").alias("first_position")))
 
 
-def recommend_user_based(r: DataFrame, ranked: DataFrame,
+def recommend_user_based(r: DataFrame, sims: DataFrame,
                          top_n: int = config.TOP_N,
                          fill_zero: bool = True) -> DataFrame:
     """Unseen movies that neighbours rated exactly 5, weighted by position."""
@@ -172,11 +175,11 @@ def recommend_user_based(r: DataFrame, ranked: DataFrame,
     five = r.where(F.col("rating") == 5).select(
         F.col("user_id").alias("neighbor_id"), "movie_id")
     seen = r.where(F.col("rating") > 0).select("user_id", "movie_id")
-    cands = neighbor_walk(r, ranked, five, seen, top_n, fill_zero)
+    cands = neighbor_walk(r, sims, five, seen, top_n, fill_zero)
     return score_by_position(cands, top_n)
 
 
-def recommend_user_based_with_seen(r: DataFrame, ranked: DataFrame,
+def recommend_user_based_with_seen(r: DataFrame, sims: DataFrame,
                                    top_n: int = config.TOP_N) -> DataFrame:
     """Movies neighbours rated above 0, in neighbour order, seen kept."""
     if top_n <= 0:
@@ -184,7 +187,7 @@ def recommend_user_based_with_seen(r: DataFrame, ranked: DataFrame,
             [], "user_id bigint, rank int, movie_id string, first_position int")
     rated = r.where(F.col("rating") > 0).select(
         F.col("user_id").alias("neighbor_id"), "movie_id")
-    cands = neighbor_walk(r, ranked, rated, None, top_n)
+    cands = neighbor_walk(r, sims, rated, None, top_n)
     return order_by_first(cands, top_n)
 
 

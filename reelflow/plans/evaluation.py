@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow import config
+from reelflow.functions.rows import attach_row
 from reelflow.operators import evaluation as ev
 from reelflow.operators import logs, lookups, ratings, recommenders, similarity
 from reelflow.plans.interaction_sql import INTERACTIONS_CTE
@@ -103,8 +104,8 @@ def reciprocal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_based_lists(rt: DataFrame, n: int) -> DataFrame:
-    ranked = cut_lineage(similarity.ranked_neighbors(similarity.user_similarity(rt)))
-    return recommenders.recommend_user_based_with_seen(rt, ranked, n).select(
+    sims = cut_lineage(similarity.user_similarity(rt))
+    return recommenders.recommend_user_based_with_seen(rt, sims, n).select(
         "user_id", "rank", "movie_id")
 
 
@@ -195,13 +196,57 @@ def offline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         "f1 double, mrr double"))
 
 
+def _served_lists(train: DataFrame, n: int) -> dict[str, DataFrame]:
+    """Each recommender's lists (``user_id, rank, movie_id``) for every user of ``train``."""
+    r = cut_lineage(ratings.latest_ratings(train))
+    users = r.select("user_id").distinct()
+    features = cut_lineage(ratings.item_features(train))
+    top = popular_pool(train, n)
+    popular = users.select("user_id", F.posexplode(F.array(*[F.lit(x) for x in top]).cast(
+        "array<string>")).alias("rank", "movie_id")).withColumn("rank", F.col("rank") + 1)
+    hybrid = cut_lineage(recommenders.recommend_hybrid_top(
+        train, ratings.user_demographics(train), n))
+    return {"user_based": recommenders.recommend_user_based(
+                r, cut_lineage(similarity.user_similarity(r)), n),
+            "item_based": recommenders.recommend_item_based(r, features, n),
+            "popular": popular,
+            "hybrid": recommenders.with_fallback(hybrid, users, popular, "hybrid")}
+
+
+def compare_served_models(spark: SparkSession, data_dir: str, k: int = config.TOP_N) -> DataFrame:
+    """Every recommender as it is served, fitted on train only and scored on the same
+    held-out users; a user without a list counts with zeros. Shows which model to serve;
+    the results are written."""
+    _, labelled = _splits(spark, data_dir)
+    train = cut_lineage(labelled.where(F.col("split") == "train").drop("split"))
+    known = train.select("user_id").distinct()
+    results = None
+    for method, lists in _served_lists(train, k).items():
+        lists = cut_lineage(lists.select("user_id", "rank", "movie_id"))
+        for split in ("validation", "test"):
+            truth = (ratings.latest_ratings(labelled.where(F.col("split") == split))
+                     .where(F.col("rating") > 0).select("user_id", "movie_id")
+                     .join(known, "user_id", "left_semi"))
+            users = truth.select("user_id").distinct()
+            metrics = ev.mean_metrics(users.join(ev.list_metrics(lists, truth), "user_id", "left")
+                                      .fillna(0.0))
+            movies = (lists.join(users, "user_id", "left_semi")
+                      .agg(F.countDistinct("movie_id").alias("movies")))
+            row = attach_row(metrics, movies).select(
+                F.lit(method).alias("method"), F.lit(split).alias("split"), "*")
+            results = row if results is None else results.unionByName(row)
+    path = job_dir(spark, "served_models")
+    sinks.write_table(results, path)
+    return spark.read.parquet(path)
+
+
 def _replay(spark, data_dir, threshold=config.REPLAY_THRESHOLD):
     m = interactions(spark, data_dir)
     past = m.where(F.col("ts") < F.lit(threshold))
     future = m.where(~(F.col("ts") < F.lit(threshold)))
     rp = cut_lineage(ratings.latest_ratings(past))
-    ranked = cut_lineage(similarity.ranked_neighbors(similarity.user_similarity(rp)))
-    based = cut_lineage(recommenders.recommend_user_based(rp, ranked))
+    sims = cut_lineage(similarity.user_similarity(rp))
+    based = cut_lineage(recommenders.recommend_user_based(rp, sims))
     truth = (ratings.latest_ratings(future).where(F.col("rating") > 0)
              .select("user_id", "movie_id"))
     movielog = read_table(spark, data_dir, "movielog")

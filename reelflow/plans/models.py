@@ -153,14 +153,12 @@ def train_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 unseen movies per user from neighbours' five-star ratings."""
     r = latest(spark, data_dir)
-    ranked = cut_lineage(similarity.ranked_neighbors(
-        similarity.user_similarity(r), "user_id"))
-    return recommenders.recommend_user_based(r, ranked)
+    sims = cut_lineage(similarity.user_similarity(r))
+    return recommenders.recommend_user_based(r, sims)
 
 
 def recommend_user_based_with_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 movies per user in neighbour order, seen movies kept."""
     r = latest(spark, data_dir)
-    ranked = cut_lineage(similarity.ranked_neighbors(
-        similarity.user_similarity(r), "user_id"))
-    return recommenders.recommend_user_based_with_seen(r, ranked)
+    sims = cut_lineage(similarity.user_similarity(r))
+    return recommenders.recommend_user_based_with_seen(r, sims)

@@ -89,8 +89,9 @@ def serving_table(m: DataFrame, requests: DataFrame, model_dir: str | None) -> D
     if model_dir:
         sinks.write_table(user_sim, f"{model_dir}/user_similarity")
         user_sim = m.sparkSession.read.parquet(f"{model_dir}/user_similarity")
-    ranked = cut_lineage(similarity.ranked_neighbors(user_sim, "user_id"))
-    based = cut_lineage(recommenders.recommend_user_based(r, ranked))
+    else:
+        user_sim = cut_lineage(user_sim)
+    based = cut_lineage(recommenders.recommend_user_based(r, user_sim))
     users = served_users(requests, m)
     unknown = users.join(r.select("user_id").distinct(), "user_id", "left_anti")
     popular = recommenders.recommend_popular(unknown, popular_pool(m))

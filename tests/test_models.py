@@ -40,8 +40,8 @@ def test_salted_pairs_equal_plain_pairs(spark):
 ])
 def test_user_based_worked_case(spark, top_n, expected):
     r = _r(spark)
-    ranked = similarity.ranked_neighbors(similarity.user_similarity(r))
-    got = (recommenders.recommend_user_based(r, ranked, top_n)
+    sims = similarity.user_similarity(r)
+    got = (recommenders.recommend_user_based(r, sims, top_n)
            .where(F.col("user_id") == 1).orderBy("rank").collect())
     assert [(x.movie_id, round(x.score, 6)) for x in got] == \
         [(m, round(s, 6)) for m, s in expected]
@@ -49,8 +49,8 @@ def test_user_based_worked_case(spark, top_n, expected):
 
 def test_zero_top_n_gives_no_rows(spark):
     r = _r(spark)
-    ranked = similarity.ranked_neighbors(similarity.user_similarity(r))
-    assert recommenders.recommend_user_based(r, ranked, 0).count() == 0
+    sims = similarity.user_similarity(r)
+    assert recommenders.recommend_user_based(r, sims, 0).count() == 0
 
 
 def test_item_similarity_worked_case(spark):
