@@ -13,6 +13,8 @@ from reelflow.functions.text import month_label
 from reelflow.operators import drift, logs
 from reelflow.plans.ingest import validate_log
 from reelflow.plans.interactions import interaction_table
+from reelflow.plans.lookups import movie_catalog
+from reelflow.plans.monitoring import watch_minutes_by_movie
 from reelflow.plans.ingest import PARSE_RATING_EVENTS_SQL, SCHEMA_QUALITY_SQL
 from reelflow.plans.log_sql import EVENTS_CTE
 from reelflow.plans.interaction_sql import INTERACTIONS_CTE
@@ -237,6 +239,47 @@ def monthly_drift_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports
 
 
+def genre_drift(amounts: DataFrame, catalog: DataFrame, min_amount: int = 100) -> DataFrame:
+    """``baseline_month, month, amount, genre_js, drift_detected`` for the months after
+    the first with at least ``min_amount``. ``amounts``: movie_id, month, amount. A movie's
+    amount counts for each of its configured genres."""
+    totals = cut_lineage(amounts.groupBy("month").agg(F.sum("amount").alias("amount"))
+                         .where("amount > 0"))
+    base = totals.agg(F.min("month").alias("b")).first().b
+    allowed = F.array(*[F.lit(g) for g in config.CONFIGURED_GENRES])
+    genres = catalog.select("movie_id", F.explode(F.array_intersect("genres", allowed)).alias("genre"))
+    flags = cut_lineage(amounts.join(genres, "movie_id").groupBy(F.col("month").alias("period"), "genre")
+                        .agg(F.sum("amount").alias("share")).where("share > 0"))
+    first = flags.where(F.col("period") == F.lit(base))
+    js = drift.js_against(flags, first, "genre").withColumnRenamed("period", "month")
+    if first.isEmpty():
+        js = js.where("false")
+    js_or_zero = F.coalesce("js", F.lit(0.0))
+    return (totals.where((F.col("month") > F.lit(base)) & (F.col("amount") >= min_amount))
+            .join(js, "month", "left")
+            .select(F.lit(base).cast("string").alias("baseline_month"), "month",
+                    F.col("amount").cast("bigint").alias("amount"), js_or_zero.alias("genre_js"),
+                    (js_or_zero > config.DRIFT_THRESHOLD).alias("drift_detected")))
+
+
+def genre_drift_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the genre mix of each month's ratings, and of its minutes watched, with the
+    first month's; one report per kind and month is written."""
+    catalog = cut_lineage(movie_catalog(spark, data_dir).select("movie_id", "genres"))
+    rated = rating_events(spark, data_dir).groupBy("movie_id", month_label(F.col("ts")).alias("month")).agg(
+        F.count(F.lit(1)).alias("amount"))
+    watched = watch_minutes_by_movie(spark, data_dir).select(
+        "movie_id", F.date_format("day", "yyyy-MM").alias("month"), F.col("minutes").alias("amount"))
+    reports = None
+    for kind, amounts in (("rating", rated), ("watch", watched)):
+        found = genre_drift(cut_lineage(amounts), catalog).select(F.lit(kind).alias("kind"), "*")
+        reports = found if reports is None else reports.unionByName(found)
+    reports = cut_lineage(reports)
+    sinks.write_table(reports, job_dir(spark, "genre_drift_reports"), fmt="json",
+                      partition_by=["kind", "month"])
+    return reports
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema violations with the drift threshold and baseline state."""
     quality = logs.schema_quality(validate_log(spark, data_dir))

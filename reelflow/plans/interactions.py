@@ -21,7 +21,8 @@ from reelflow.sources.tables import read_table
 
 __all__ = ["COMMON_ENTITIES_SQL", "FILTER_RECENT_SQL", "MERGE_INTERACTIONS_SQL",
            "PREPARE_INTERACTIONS_SQL", "filter_recent", "common_entities",
-           "merge_interactions", "prepare_interactions", "interaction_table"]
+           "merge_interactions", "prepare_interactions", "interaction_table",
+           "audit_interactions"]
 
 
 def recent_events(spark: SparkSession, data_dir: str,
@@ -110,3 +111,28 @@ def prepare_interactions(spark: SparkSession, data_dir: str,
                                     spark.read.parquet(f"{out}/catalog"))
     sinks.write_table(merged, f"{out}/interactions")
     return spark.read.parquet(f"{out}/interactions")
+
+
+def audit_interactions(spark: SparkSession, data_dir: str,
+                       cutoff: dt.datetime = config.RECENT_CUTOFF) -> DataFrame:
+    """Every parsed rating with the first stage of the cleaning job that drops it, or
+    'kept'. Shows where ratings are lost; the number per outcome is written."""
+    ratings = logs.parse_rating_events(read_table(spark, data_dir, "movielog"))
+    common = ops.common_entities(recent_events(spark, data_dir, cutoff)).where(
+        "kind = 'rating'").select(*logs.RECORD_KEY, F.lit(True).alias("common"))
+    users = lookups.build_user_table(read_table(spark, data_dir, "user_fetches")).select(
+        "user_id", F.lit(True).alias("known_user"))
+    movies = lookups.build_movie_catalog(read_table(spark, data_dir, "movie_fetches")).select(
+        "movie_id", F.lit(True).alias("known_movie"))
+    outcome = (F.when(F.col("ts").isNull(), "no_time")
+               .when(F.col("ts") < F.lit(cutoff), "before_cutoff")
+               .when(F.col("common").isNull(), "not_common")
+               .when(F.col("known_user").isNull(), "unknown_user")
+               .when(F.col("known_movie").isNull(), "unknown_movie").otherwise("kept"))
+    audit = cut_lineage(
+        ratings.join(common, logs.RECORD_KEY, "left").join(users, "user_id", "left")
+        .join(movies, "movie_id", "left")
+        .select(*logs.RECORD_KEY, "user_id", "movie_id", outcome.alias("outcome")))
+    sinks.write_json(audit.groupBy("outcome").count().coalesce(1),
+                     job_dir(spark, "interaction_audit"))
+    return audit
