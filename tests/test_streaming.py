@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from reelflow.operators import logs, recommenders
 from reelflow.plans import ingest, monitoring
 from reelflow.streaming import alerts, jobs, monitors
 from tests.support import diff, spark_rows
@@ -133,3 +134,19 @@ def test_a_replayed_batch_keeps_its_alerts(spark, tmp_path):
     for batch in (0, 0, 1, 1):
         alerts._append_changes(spark, fired, log, [], batch)
         assert alerts.alert_view(spark, log, []).count() == 1
+
+
+def test_streamed_replies_equal_batch(spark, tmp_path):
+    """A made-up topic of two files; one request comes twice, one user is unknown."""
+    lines = ["2025-02-20T10:00:00,5,recommendation request h:1, status 200, result: a+1, 5 ms",
+             "2025-02-20T10:00:01,6,recommendation request h:1, status 200, result: a+1, 5 ms"]
+    rows = [(0, i, "t", None, x) for i, x in enumerate(lines)]
+    for part in (rows[:1], rows):
+        spark.createDataFrame(part, monitors.MOVIELOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "topic"))
+    serving = spark.createDataFrame([(5, 2, "y"), (5, 1, "x")], "user_id long, rank int, movie_id string")
+    jobs.run_replies(monitors.read_log_stream(spark, str(tmp_path / "topic"), 1), serving, str(tmp_path))
+    got = spark.read.parquet(str(tmp_path / "replies"))
+    assert sorted((r.seq, r.user_id, r.reply, r.n_items) for r in got.collect()) == [(0, 5, "x,y", 2), (1, 6, "", 0)]
+    batch = recommenders.serve_replies(logs.parse_request_events(spark.read.parquet(str(tmp_path / "topic"))), serving)
+    assert diff(spark_rows(got), spark_rows(batch)) == ""
