@@ -2,7 +2,8 @@
 
 Groups of equal texts are indivisible. They are packed by best-fit decreasing: from the
 largest to the smallest, each goes into the shard with the least room that still fits it.
-A search for the smallest sufficient capacity evens the shards out. Only groups of a
+A search for the smallest sufficient capacity evens the shards out; a group larger than
+an even share has a shard to itself. Only groups of a
 notable share of all bytes are packed one by one; the others are first joined into
 bundles by a hash of their text, so the number of items is bounded at any input size.
 
@@ -12,6 +13,7 @@ A null text is an empty one. Repeated rows are each kept and share a shard.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,19 +71,60 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
 
 
 def even_bins(sizes: list[int], bins: int) -> list[int]:
-    """The bin of each size for the smallest capacity found that needs ``bins`` at most."""
-    low = max([-(-sum(sizes) // bins), *sizes])
+    """The bin of each size, with the bins as even as best fit finds them.
+
+    A size above the mean of what is left gets a bin of its own. The others share the
+    remaining bins at the smallest capacity found that suffices. No bin stays empty while
+    another holds several items.
+    """
+    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    rest, alone = sum(sizes), 0
+    while alone < len(order) and sizes[order[alone]] * (bins - alone) > rest:
+        rest -= sizes[order[alone]]
+        alone += 1
+    shared = [sizes[i] for i in order[alone:]]
+    low = -(-rest // max(bins - alone, 1))
     high, best = 2 * low, None
     while best is None or low < high:
         middle = high if best is None else (low + high) // 2
-        placed = best_fit_decreasing(sizes, middle)
-        if max(placed, default=0) < bins:
+        placed = best_fit_decreasing(shared, middle)
+        if max(placed, default=-1) < bins - alone:
             high, best = middle, placed
         elif best is None:
             high *= 2
         else:
             low = middle + 1
-    return best
+    out = [0] * len(sizes)
+    for at, i in enumerate(order):
+        out[i] = at if at < alone else alone + best[at - alone]
+    return _without_empty(sizes, out, bins)
+
+
+def _without_empty(sizes: list[int], placed: list[int], bins: int) -> list[int]:
+    """``placed`` with the fullest bins of several items halved until none of ``bins`` is empty."""
+    used = max(placed, default=-1) + 1
+    if used == bins:
+        return placed
+    items: list[list[int]] = [[] for _ in range(used)]
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        items[placed[i]].append(i)
+    full = [(-sum(sizes[i] for i in held), held) for held in items if len(held) > 1]
+    heapify(full)
+    for new in range(used, bins):
+        if not full:
+            break
+        halves: list[list[int]] = [[], []]
+        room = [0, 0]
+        for i in heappop(full)[1]:
+            lighter = int(room[1] < room[0])
+            halves[lighter].append(i)
+            room[lighter] += sizes[i]
+        for i in halves[1]:
+            placed[i] = new
+        for total, held in zip(room, halves):
+            if len(held) > 1:
+                heappush(full, (-total, held))
+    return placed
 
 
 def assign(docs: DataFrame, text_col: str = "text", shards: int | None = 16,

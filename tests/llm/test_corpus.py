@@ -204,6 +204,27 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, nothing):
     assert sharding.assign(nothing).count() == 0
 
 
+def test_no_shard_is_empty_beside_a_large_group(spark):
+    """Made-up texts: one that repeats makes up a third of all bytes."""
+    texts = ["the same text " * 8] * 500 + [f"text {i} " * 12 for i in range(1000)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    sizes = Counter()
+    for r in sharding.assign(table).collect():
+        sizes[r.shard] += r.size
+    largest, *others = sorted(sizes.values(), reverse=True)
+    assert len(sizes) == 16 and largest == 500 * (len(texts[0]) + 1)
+    assert others[0] < 1.05 * others[-1]
+
+
+def test_even_bins_of_few_items():
+    for sizes, expected in [([4] * 17, [4] * 15 + [8]), ([90, 5, 5], [5, 5, 90]), ([], []),
+                            ([50, 30, *[1] * 28], [2] * 14 + [30, 50])]:
+        held = Counter()
+        for size, chosen in zip(sizes, sharding.even_bins(sizes, 16)):
+            held[chosen] += size
+        assert sorted(held.values()) == expected
+
+
 def test_best_fit_takes_the_tightest_bin():
     rng = random.Random(2)
     sizes, room = [rng.randint(1, 90) for _ in range(3000)], []
