@@ -4,8 +4,9 @@ Groups of equal texts are indivisible. They are packed by best-fit decreasing: f
 largest to the smallest, each goes into the shard with the least room that still fits it.
 A search for the smallest sufficient capacity evens the shards out; a group larger than
 an even share has a shard to itself. Only groups of a
-notable share of all bytes are packed one by one; the others are first joined into
-bundles by a hash of their text, so the number of items is bounded at any input size.
+notable share of a shard are packed one by one; the others are first joined into
+bundles by a hash of their text. Bundles hold a hundredth of a shard on average, or less,
+so they fit every capacity, and the number of items depends on that of shards alone.
 
 A null text is an empty one. Repeated rows are each kept and share a shard.
 """
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 
 from reelflow.llm import text as tx
 
-_BUNDLES = 20_000
+_BUNDLES = 20_000  # at least
+_BUNDLES_A_SHARD = 100
 
 
 class RoomTree:
@@ -143,9 +145,10 @@ def assign(docs: DataFrame, text_col: str = "text", shards: int | None = 16,
                                  F.xxhash64(text).alias("_text")))
     groups = rows.groupBy("_text").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     total = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    bundle = F.pmod(F.xxhash64(F.col("_text"), F.lit(1)), F.lit(_BUNDLES))
-    # Fewer than _BUNDLES groups can be larger than that share of all bytes.
-    large = F.col("size") * _BUNDLES > total
+    bundles = max(_BUNDLES, _BUNDLES_A_SHARD * (-(-total // capacity) if capacity else shards))
+    bundle = F.pmod(F.xxhash64(F.col("_text"), F.lit(1)), F.lit(bundles))
+    # Fewer than ``bundles`` groups can be larger than that share of all bytes.
+    large = F.col("size") * F.lit(bundles).cast("decimal(20,0)") > total
     items = groups.groupBy(F.when(large, F.col("_text")).alias("_large"),
                            F.when(~large, bundle).alias("_bundle")).agg(
         F.sum("size").alias("size")).orderBy("_large", "_bundle").collect()
@@ -157,7 +160,7 @@ def assign(docs: DataFrame, text_col: str = "text", shards: int | None = 16,
                                     if r["_large"] is not None], schema)
     joint = spark.createDataFrame([(r["_bundle"], s) for r, s in zip(items, placed)
                                    if r["_bundle"] is not None], schema)
-    # Both tables have at most _BUNDLES rows.
+    # Both tables have at most ``bundles`` rows.
     found = (rows.join(F.broadcast(single.withColumnRenamed("shard", "_own")),
                        F.col("_text") == F.col("_item"), "left").drop("_item")
              .join(F.broadcast(joint), bundle == F.col("_item"), "left").drop("_item")

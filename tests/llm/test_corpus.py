@@ -216,6 +216,15 @@ def test_no_shard_is_empty_beside_a_large_group(spark):
     assert others[0] < 1.05 * others[-1]
 
 
+def test_shards_keep_to_a_small_capacity(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_BUNDLES", 10)
+    table = spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    sizes = Counter()
+    for r in sharding.assign(table, capacity=500).collect():
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) <= 500 and len(sizes) <= 1.1 * sum(sizes.values()) / 500
+
+
 def test_even_bins_of_few_items():
     for sizes, expected in [([4] * 17, [4] * 15 + [8]), ([90, 5, 5], [5, 5, 90]), ([], []),
                             ([50, 30, *[1] * 28], [2] * 14 + [30, 50])]:
