@@ -8,19 +8,25 @@ adds up the steps, so a chain of n calls takes log2 n rounds and no conversation
 long, is gathered in one task.
 
 Arguments are checked against the tool's JSON schema (type, required, properties,
-additionalProperties, enum and items). Every call is returned once, with the first problem
-found as its ``status``: ``no_id``, ``unknown_tool``, ``bad_arguments``, ``cyclic``,
-``no_result`` or ``ok``. A call id that repeats in a conversation counts at its first turn,
-as does a result. A call that builds on an unknown one has depth 0.
+additionalProperties, enum and items). Every distinct call is returned once, with the first
+problem found as its ``status``: ``no_id``, ``unknown_tool``, ``bad_arguments``, ``cyclic``,
+``repeated_id``, ``no_result`` or ``ok``.
+
+Call ids may repeat in a conversation. A result, or a call that builds on another, means the
+latest call with that id up to its own turn, or the first one if all come later. Of several
+results for a call the first counts. Where calls of one turn share an id, nothing tells which
+of them is meant: the first by name and arguments is taken, and the others are ``repeated_id``.
+A call that builds on an unknown one has depth 0. Rows without a call id are each kept.
 """
 
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm import text as tx
@@ -56,30 +62,40 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def _first(rows: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """The earliest row for each id of a conversation; ties fall to the smallest values."""
-    others = [c for c in columns if c not in ("conv_id", id_col, "turn")]
-    least = F.min(F.struct("turn", *others)).alias("_r")
-    return rows.groupBy("conv_id", id_col).agg(least).select("conv_id", id_col, "_r.*")
-
-
-def _depths(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, depth) for calls with ids; the depth is null in a cycle."""
-    ids = calls.select(F.col("conv_id").alias("_c"), F.col("call_id").alias("_to"))
-    steps = (calls.join(ids, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("after") == F.col("_to")), "left")
-             .select("conv_id", "call_id", "_to", F.col("_to").isNotNull().cast("long").alias("depth")))
-    most = calls.count()
+def _same(*pairs: tuple[str, str]) -> Column:
+    """Whether columns are equal in pairs, null to null."""
+    return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in pairs))
+
+
+def _meant(first: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``mentions`` (_c, _id, _t, _after) with ``_to``, the key of the call that an id means
+    at a turn. ``first``: conv_id, call_id, turn and _key of a call for each turn. ``_after``:
+    whether a call of the same turn can be meant."""
+    calls = first.select(F.col("conv_id").alias("_c"), F.col("call_id").alias("_id"), F.col("turn").alias("_t"),
+                         F.lit(1).alias("_place"), "_key")
+    asked = mentions.distinct().select("_c", "_id", "_t", F.when(F.col("_after"), 2).otherwise(0).alias("_place"),
+                                       F.lit(None).cast("long").alias("_key"))
+    # A row for each turn at most, without contents, so that one id of a long conversation fits a task.
+    turns = Window.partitionBy("_c", "_id").orderBy("_t", "_place")
+    before = turns.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = turns.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to = F.coalesce(F.last("_key", True).over(before), F.first("_key", True).over(whole))
+    return calls.unionByName(asked).withColumn("_to", to).where("_place <> 1 AND _to IS NOT NULL").select(
+        "_c", "_id", "_t", (F.col("_place") == 2).alias("_after"), "_to")
+
+
+def _depths(steps: DataFrame) -> DataFrame:
+    """(_key, depth) for calls (_key, _to), where ``_to`` is the call that each builds on;
+    the depth is null in a cycle."""
+    steps = tx.stored(steps.select("_key", "_to", F.col("_to").isNotNull().cast("long").alias("depth")))
+    most = steps.count()
     reach = 1
-    while True:
-        steps = tx.stored(steps)
-        if reach > most or not steps.where("_to IS NOT NULL").limit(1).count():
-            return steps.select("conv_id", "call_id", F.when(F.col("_to").isNull(), F.col("depth")).alias("depth"))
-        there = steps.select(F.col("conv_id").alias("_c"), F.col("call_id").alias("_id"),
-                             F.col("_to").alias("_next"), F.col("depth").alias("_more"))
-        steps = (steps.join(there, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("_to") == F.col("_id")), "left")
-                 .select("conv_id", "call_id", F.col("_next").alias("_to"),
-                         (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth")))
+    while reach <= most and steps.where("_to IS NOT NULL").limit(1).count():
+        there = steps.select(F.col("_key").alias("_id"), F.col("_to").alias("_next"), F.col("depth").alias("_more"))
+        steps = tx.stored(steps.join(there, F.col("_to") == F.col("_id"), "left").select(
+            "_key", F.col("_next").alias("_to"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth")))
         reach *= 2
+    return steps.select("_key", F.when(F.col("_to").isNull(), F.col("depth")).alias("depth"))
 
 
 def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -89,15 +105,27 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     with its arguments and result; null where the arguments aren't JSON."""
     columns = ["conv_id", "turn", "call_id", "name", "arguments", "after"]
     calls = calls.select(*columns)
-    named = tx.stored(_first(calls.where("call_id IS NOT NULL"), "call_id", columns))
-    answers = _first(results.where("call_id IS NOT NULL"), "call_id", ["conv_id", "turn", "call_id", "content"])
-    answers = answers.select(F.col("conv_id").alias("_c"), F.col("call_id").alias("_id"), "content",
-                             F.lit(True).alias("answered"))
-    depths = _depths(named).select(F.col("conv_id").alias("_dc"), F.col("call_id").alias("_did"), "depth")
-    linked = (named.join(answers, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("call_id") == F.col("_id")), "left")
-              .join(depths, F.col("conv_id").eqNullSafe(F.col("_dc")) & (F.col("call_id") == F.col("_did")), "left"))
-    wanted = [*columns[:5], "depth", "content", "answered"]
-    linked = linked.select(*wanted).unionByName(
+    # Keys depend on the partitioning, so they are written before they are used.
+    named = tx.stored(calls.where("call_id IS NOT NULL").distinct().withColumn(
+        "_key", F.monotonically_increasing_id()))
+    first = tx.stored(named.groupBy("conv_id", "call_id", "turn").agg(
+        F.min(F.struct("name", "arguments", "after", "_key"))["_key"].alias("_key")))
+    answers = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id", "turn").agg(
+        F.min(F.struct("content")).alias("_r"))
+    own = F.col("after") != F.col("call_id")
+    mentions = named.where("after IS NOT NULL").select(
+        F.col("conv_id").alias("_c"), F.col("after").alias("_id"), F.col("turn").alias("_t"), own.alias("_after"))
+    meant = tx.stored(_meant(first, mentions.unionByName(answers.select(
+        F.col("conv_id").alias("_c"), F.col("call_id").alias("_id"), F.col("turn").alias("_t"),
+        F.lit(True).alias("_after")))))
+    depths = _depths(named.withColumn("_own", own).join(
+        meant, _same(("conv_id", "_c"), ("after", "_id"), ("turn", "_t"), ("_own", "_after")), "left"))
+    answers = answers.join(meant.where("_after"), _same(("conv_id", "_c"), ("call_id", "_id"), ("turn", "_t"))).groupBy(
+        F.col("_to").alias("_key")).agg(F.min(F.struct("turn", "_r"))["_r"]["content"].alias("content"),
+                                        F.lit(True).alias("answered"))
+    linked = (named.join(depths, "_key").join(first.select("_key", F.lit(True).alias("first")), "_key", "left")
+              .join(answers, "_key", "left"))
+    linked = linked.select(*columns[:5], "depth", "content", "answered", "first").unionByName(
         calls.where("call_id IS NULL").select(*columns[:5]), allowMissingColumns=True)
     schemas = tools.groupBy("name").agg(F.min("schema").alias("schema"))
 
@@ -114,7 +142,9 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
             return "unknown_tool", message
         if arguments is None or not conforms(arguments, _schema(row["schema"])):
             return "bad_arguments", message
-        return ("cyclic" if row["depth"] is None else "ok" if row["answered"] else "no_result"), message
+        if row["depth"] is None:
+            return "cyclic", message
+        return ("repeated_id" if not row["first"] else "ok" if row["answered"] else "no_result"), message
 
     def run(batches):
         for batch in batches:

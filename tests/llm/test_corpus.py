@@ -306,15 +306,32 @@ def test_tool_calls(spark):
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
         spark.createDataFrame([("add", '{"type":"object","required":["a"],"properties":{"a":{"type":"integer"}}}')],
                               "name string, schema string")).collect()
-    assert {r.call_id: r.status for r in rows if r.conv_id == 2} == {
-        "x": "cyclic", "y": "cyclic", None: "no_id", "u": "unknown_tool", "v": "bad_arguments", "w": "bad_arguments",
-        "n": "no_result"}
+    assert len(rows) == len(calls)
+    assert {(r.call_id, r.turn): r.status for r in rows if r.conv_id == 2} == {
+        ("x", 1): "cyclic", ("y", 2): "cyclic", (None, 3): "no_id", ("u", 4): "unknown_tool",
+        ("v", 5): "bad_arguments", ("w", 6): "bad_arguments", ("n", 7): "no_result", ("n", 8): "bad_arguments"}
     assert {r.turn: (r.depth, r.status) for r in rows if r.conv_id == 1} == {i: (i, "ok") for i in range(20)}
     message = next(r.message for r in rows if r.call_id == "c3")
     assert message == '{"call":{"arguments":{"a":2,"b":1},"id":"c3","name":"add"},"result":"r3"}'
     assert json.loads(message)["result"] == "r3"
 
 
+def test_repeated_call_ids(spark):
+    """Made-up calls that all have the same id, some in conversations without one."""
+    calls = [(c, t, "call_0", "add", f'{{"a":{t}}}', "call_0" if t > 1 else None) for c in (1, None) for t in (1, 3, 5)]
+    calls += [(1, 5, "call_0", "add", '{"a":6}', None), calls[0], (1, 6, "b", "add", "{}", "call_0")]
+    results = [(1, 2, "call_0", "r2"), (1, 4, "call_0", "r4"), (1, 4, "call_0", "r5"), (1, 9, "call_0", None),
+               (None, 4, "call_0", "n4"), (1, 5, "b", "early")]
+    rows = tool_calls.link_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame([("add", "{}")], "name string, schema string")).collect()
+    found = [(r.conv_id or 0, r.turn, r.depth, r.status, json.loads(r.message)["result"]) for r in rows]
+    assert sorted(found, key=str) == sorted([
+        (1, 1, 0, "ok", "r2"), (1, 3, 1, "ok", "r4"), (1, 5, 2, "ok", None), (1, 5, 0, "repeated_id", None),
+        (1, 6, 3, "ok", "early"), (0, 1, 0, "no_result", None), (0, 3, 1, "ok", "n4"), (0, 5, 2, "no_result", None)], key=str)
+
+
 def test_key_counts_merge():
     keys = [np.array([1, 2, 2]), np.array([2, 9]), np.array([], np.int64), np.array([9, 9, 1])]
     total = Counter()
