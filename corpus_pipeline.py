@@ -68,9 +68,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of 1024 tokens."""
-    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
-                          keep=["doc_id", "lang", "source"])
+    """Pieces of documents with their token ids and places in sequences of 1024 tokens.
+    ``row`` tells documents apart whose ids are null or repeated."""
+    return packing.packed(docs.withColumn("row", F.monotonically_increasing_id()),
+                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                          keep=["row", "doc_id", "lang", "source"], with_ids=True)
 
 
 STAGES = [

@@ -91,20 +91,25 @@ def cut(docs: DataFrame, tokenizer_path: str, text_col: str = "text", length: in
     def make(texts):
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = Encoder(tokenizer_path)
-        columns: list[list] = [[] for _ in kinds]
-        splits = [0]
+        columns: list[list] = [[] for _ in kinds[:4]]
+        splits, texts_ids = [0], []
         for ids in _encoders[tokenizer_path].encode(texts):
             ids += end
             total = len(ids) // 4
             bounds = [0, *range((total - 1) % length + 1, total + 1, length)]
             for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 part = ids[4 * a:4 * b]
-                values = [piece, a, b - a, zlib.crc32(part), *([np.frombuffer(part, "<i4")] * with_ids)]
-                for column, value in zip(columns, values):
+                for column, value in zip(columns, (piece, a, b - a, zlib.crc32(part))):
                     column.append(value)
             splits.append(splits[-1] + len(bounds) - 1)
-        pieces = pa.StructArray.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], [f.name for f in fields])
+            if with_ids:
+                texts_ids.append(ids)
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+        if with_ids:
+            ends = np.cumsum([0, *columns[2]])
+            arrays.append(pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts_ids), "<i4"))))
+        pieces = pa.StructArray.from_arrays(arrays, [f.name for f in fields])
         return {"_pieces": pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pieces)}
 
     names = [f.name for f in fields]
@@ -195,6 +200,11 @@ def pack(pieces: DataFrame, groups: int, length: int = 1024) -> DataFrame:
 def packed(docs: DataFrame, tokenizer_path: str, text_col: str = "text", length: int = 1024,
            end_id: int = 2, keep: list[str] | None = None, with_ids: bool = False,
            group_rows: int = 100_000) -> DataFrame:
-    """The pieces of all documents with their places; see ``cut`` and ``pack``."""
-    groups = max(1, docs.count() // group_rows)
-    return pack(cut(docs, tokenizer_path, text_col, length, end_id, keep, with_ids), groups, length)
+    """The pieces of all documents with their places; see ``cut`` and ``pack``. Pieces are
+    placed by their lengths alone, in groups of fewer than twice ``group_rows``."""
+    pieces = cut(docs, tokenizer_path, text_col, length, end_id, keep, with_ids)
+    kept = tx.without(pieces, ["_piece", "sequence_id", "offset"])
+    # Keys depend on the partitioning, so they are written before they are used.
+    pieces = tx.stored(pieces.select(*kept, F.monotonically_increasing_id().alias("_piece")))
+    placed = pack(pieces.select("_piece", "length"), max(1, pieces.count() // group_rows), length)
+    return pieces.join(placed.drop("length"), "_piece").select(*kept, "sequence_id", "offset")

@@ -146,6 +146,10 @@ def test_packing_keeps_every_id(docs, nothing):
         assert [a for a, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
         assert sum(n for _, n in places) <= 64
     assert packing.packed(nothing, TOKENIZER).count() == 0
+    # One document of many pieces is dealt to several groups.
+    long = docs.where("doc_id = 66")
+    groups = {r.sequence_id >> 32 for r in packing.packed(long, TOKENIZER, length=64, group_rows=100).collect()}
+    assert len(groups) > 1
 
 
 def test_sum_of_squares_chooses_the_smallest_sum():

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.test_corpus import TOKENIZER, workers_find_library
@@ -70,8 +71,15 @@ def test_benchmark_passages_go(spark, tables):
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
 def test_whole_run(spark, tables):
-    packed = {r.doc_id for r in corpus_pipeline.run(spark, tables[0]).collect()}
+    rows = corpus_pipeline.run(spark, tables[0]).collect()
+    packed = {r.doc_id for r in rows}
     assert packed - {951} == {*range(CLEAN), None}
+    # The texts can be read back from the ids, also those of documents without an id.
+    tokenizer, texts, ids = Tokenizer.from_file(TOKENIZER), {(r.doc_id, r.text) for r in tables[1].collect()}, {}
+    for r in sorted(rows, key=lambda r: r.piece):
+        ids.setdefault((r.row, r.doc_id), []).extend(r.ids)
+    assert {(doc_id, tokenizer.decode(found[:-1])) for (_, doc_id), found in ids.items()} <= texts
+    assert sum(doc_id is None for _, doc_id in ids) == 2
 
 
 def test_stages_take_empty_tables(spark, tables):
