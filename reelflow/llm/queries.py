@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import (decontamination, packing, quality_classifier, quality_rules, sharding,
-                          simhash, suffix_tree, toxicity, warc)
+from reelflow.llm import (decontamination, language_id, packing, phrases, quality_classifier,
+                          quality_rules, sharding, simhash, suffix_tree, toxicity, warc, whitening)
 from reelflow.llm import text as tx
 from reelflow.llm.learning import labelled_sample
 from reelflow.sources.tables import read_table
@@ -96,3 +96,24 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.capture_histories(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at",
         "part", "place")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those that name theirs."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    centroids = language_id.fit(docs.where(fold("doc_id", 3) != 1))
+    return language_id.predict(docs.select("doc_id", "text"), centroids, keep=["doc_id"]).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"),
+        F.coalesce("language", F.lit("und")).alias("lang_pred"), "score", "rejected")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language over all documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 32 principal components, each scaled to unit variance."""
+    rows = whitening.usable(read_table(spark, data_dir, "embeddings"), "embedding")
+    return whitening.whiten(rows, whitening.fit(rows), keep=["vec_id"]).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
