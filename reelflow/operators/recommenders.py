@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelflow import config
 from reelflow.operators.similarity import genre_sets, ranked_neighbors
 from reelflow.operators.skew import global_positions, hot_keys, salted_join
-from reelflow.session import cut_lineage
+from reelflow.session import Parts, cut_lineage
 
 FIRST_NEIGHBORS = 16
 WIDEN = 4
@@ -63,8 +63,7 @@ def neighbor_walk(r: DataFrame, sims: DataFrame, items_of: DataFrame,
             c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
         return c
 
-    parts = []
-    short = None
+    positive, short = Parts(spark), Parts(spark)
     k = FIRST_NEIGHBORS
     while True:
         c = cut_lineage(candidates(pending, k))
@@ -72,27 +71,20 @@ def neighbor_walk(r: DataFrame, sims: DataFrame, items_of: DataFrame,
                   .fillna(0, ["found"]))
         status = cut_lineage(status)
         finished = status.where((F.col("found") >= top_n) | (F.col("n_pos") <= k))
-        parts.append(c.join(finished.select("user_id"), "user_id", "left_semi"))
+        positive.add(c.join(finished.select("user_id"), "user_id", "left_semi"))
         rest = status.where((F.col("found") < top_n) & (F.col("n_pos") > k))
-        exhausted = status.where((F.col("found") < top_n) & (F.col("n_pos") <= k))
-        short = exhausted if short is None else short.unionByName(exhausted)
+        short.add(status.where((F.col("found") < top_n) & (F.col("n_pos") <= k))
+                  .select("user_id", "n_pos", "found"))
         if rest.isEmpty():
             break
         pending = cut_lineage(rest.select("user_id", "n_pos"))
         k *= WIDEN
-    positive = parts[0]
-    for p in parts[1:]:
-        positive = positive.unionByName(p)
-    if not fill_zero:
-        return positive
-
-    short = cut_lineage(short.select("user_id", "n_pos", "found"))
-    if short.isEmpty():
-        return positive
+    found, short = positive.read(), short.read()
+    if not fill_zero or short.isEmpty():
+        return found
     order = cut_lineage(global_positions(users.withColumnRenamed(
         "user_id", "neighbor_id"), ["neighbor_id"], descending=True, name="g"))
     total = order.count()
-    zero_parts = []
     prefix = max(2 * top_n, 32)
     pending = short
     while True:
@@ -109,21 +101,20 @@ def neighbor_walk(r: DataFrame, sims: DataFrame, items_of: DataFrame,
             "user_id", "movie_id", "p")
         if exclude is not None:
             c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
-        pos_c = positive.join(pending.select("user_id"), "user_id", "left_semi")
-        both = cut_lineage(pos_c.unionByName(c))
+        c = cut_lineage(c)
+        both = Parts(spark)
+        both.add(found.join(pending.select("user_id"), "user_id", "left_semi"))
+        both.add(c)
         status = cut_lineage(pending.select("user_id", "n_pos").join(
-            _settled(both), "user_id", "left").fillna(0, ["found"]))
+            _settled(both.read()), "user_id", "left").fillna(0, ["found"]))
         done = status.where((F.col("found") >= top_n) | F.lit(prefix >= total))
-        zero_parts.append(c.join(done.select("user_id"), "user_id", "left_semi"))
+        positive.add(c.join(done.select("user_id"), "user_id", "left_semi"))
         rest = status.where((F.col("found") < top_n) & F.lit(prefix < total))
         if rest.isEmpty():
             break
         pending = cut_lineage(rest.select("user_id", "n_pos"))
         prefix *= WIDEN
-    out = positive
-    for z in zero_parts:
-        out = out.unionByName(z)
-    return out
+    return positive.read()
 
 
 def _first_positions(cands: DataFrame) -> DataFrame:
@@ -240,7 +231,7 @@ def item_walk(seeds: DataFrame, features: DataFrame, exclude: DataFrame | None,
         found = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("found"))
         return cut_lineage(who.join(found, "user_id", "left").fillna(0, ["found"]))
 
-    parts, short = [], None
+    out, short = Parts(seeds.sparkSession), Parts(seeds.sparkSession)
     k = FIRST_NEIGHBORS
     while True:
         c = pending.join(seed_top(pending, k), "seed").select(
@@ -250,19 +241,15 @@ def item_walk(seeds: DataFrame, features: DataFrame, exclude: DataFrame | None,
         c = cut_lineage(c)
         status = counted(c, pending)
         finished = status.where((F.col("found") >= top_n) | (F.col("n_pos") <= k))
-        parts.append(c.join(finished.select("user_id"), "user_id", "left_semi"))
-        exhausted = status.where((F.col("found") < top_n) & (F.col("n_pos") <= k))
-        short = exhausted if short is None else short.unionByName(exhausted)
+        out.add(c.join(finished.select("user_id"), "user_id", "left_semi"))
+        short.add(status.where((F.col("found") < top_n) & (F.col("n_pos") <= k))
+                  .select("user_id", "seed", "sa", "found"))
         rest = status.where((F.col("found") < top_n) & (F.col("n_pos") > k))
         if rest.isEmpty():
             break
         pending = cut_lineage(rest.select("user_id", "seed", "n_pos", "sa"))
         k *= WIDEN
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-
-    short = cut_lineage(short.select("user_id", "seed", "sa", "found"))
+    short = short.read()
     if not short.isEmpty():
         order = cut_lineage(global_positions(features.select("movie_id").distinct(),
                                              "movie_id", descending=True, name="g"))
@@ -289,7 +276,7 @@ def item_walk(seeds: DataFrame, features: DataFrame, exclude: DataFrame | None,
                 "user_id", "left").fillna(0, ["zeros"]))
             enough = (F.col("found") + F.col("zeros") >= top_n) | F.lit(prefix >= total)
             done = status.where(enough)
-            out = out.unionByName(
+            out.add(
                 z.join(done.select("user_id"), "user_id", "left_semi")
                 .select("user_id", "seed", "movie_id", F.lit(0.0).alias("score")))
             rest = status.where(~enough)
@@ -299,7 +286,7 @@ def item_walk(seeds: DataFrame, features: DataFrame, exclude: DataFrame | None,
             prefix *= WIDEN
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(),
                                               F.col("movie_id").desc())
-    return (out.withColumn("rank", F.row_number().over(w))
+    return (out.read().withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= top_n)
             .select("user_id", "rank", "movie_id",
                     F.col("seed").alias("seed_movie_id"), "score"))

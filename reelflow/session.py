@@ -56,3 +56,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Parts:
+    """Rows that a loop finishes step by step, appended to one table in the shared folder.
+
+    The table is read once at the end, so its reader has no part in how each step's
+    rows were made or partitioned.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = f"{checkpoint_dir(spark).rstrip('/')}/parts-{uuid.uuid4().hex}"
+        self.schema = None
+
+    def add(self, df: DataFrame) -> None:
+        self.schema = self.schema or df.schema
+        df.select(self.schema.names).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
