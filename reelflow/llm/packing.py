@@ -11,8 +11,9 @@ more, by best fit. A null text counts as empty; repeated rows are packed each fo
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tokenizers import Tokenizer
 from reelflow.llm import text as tx
 
 _KEPT_CHUNKS = 400_000
+_ENCODED = 2000  # chunks at a time; the tokenizer returns much more than ids for each
 _KINDS = tx.shapes_alphabet().kind  # 0 white space, 1 other, 2 ASCII punctuation, 3 ASCII letter or digit
 _KINDS[:128][_KINDS[:128] == 1] = 3
 _SPACES = r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -41,13 +43,25 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_SPACES, *(rf"\Q{t}\E" for t in special)])
-        self.known: dict[int, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
+        # Chunk i of those remembered has the hash keys[i] and the many[i] ids from first[i] on.
+        self.keys, self.first, self.many = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _chunk_ids(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in a row, and how many each has."""
+        ids, many = [np.zeros(0, np.uint32)], []
+        for i in range(0, len(strings), _ENCODED):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(strings[i:i + _ENCODED], add_special_tokens=False)]
+            many += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.array(many, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of each text in them."""
         texts = pc.fill_null(texts, "")
         data, rows = tx.text_bytes(texts)
         kind = _KINDS[data]
@@ -58,19 +72,25 @@ class Encoder:
         cut[rows] = True
         cuts = np.flatnonzero(cut)
         chunks = tx.Tokens(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, rows), rows)
-        keys, first, at = np.unique(tx.token_hashes(chunks), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        ids = [self.known.get(key) for key in keys]
-        new = [i for i, found in enumerate(ids) if found is None]
-        raw = data.tobytes()
-        strings = [raw[cuts[k]:cuts[k + 1]].decode() for k in first[new].tolist()]
-        for i, encoded in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-            ids[i] = np.array(encoded.ids, "<u4").tobytes()
-            if len(self.known) < _KEPT_CHUNKS and len(ids[i]) <= 64:
-                self.known[keys[i]] = ids[i]
-        at = at.tolist()
-        for a, b in zip(chunks.splits.tolist(), chunks.splits[1:].tolist()):
-            yield b"".join([ids[i] for i in at[a:b]])
+        keys, seen, at = np.unique(tx.token_hashes(chunks), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, 0)[place] == keys
+        known &= place < len(self.keys)
+        new = np.flatnonzero(~known)
+        ids, many = self._chunk_ids([data[cuts[k]:cuts[k + 1]].tobytes().decode() for k in seen[new].tolist()])
+        first = np.cumsum(many) - many + len(self.ids)
+        every = np.concatenate([self.ids, ids])
+        begin, length = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        begin[known], length[known] = self.first[place[known]], self.many[place[known]]
+        begin[new], length[new] = first, many
+        if len(self.keys) + len(new) <= _KEPT_CHUNKS and len(every) <= 8 * _KEPT_CHUNKS:
+            self.ids = every
+            self.keys, self.first, self.many = (np.insert(old, place[new], more) for old, more in (
+                (self.keys, keys[new]), (self.first, first), (self.many, many)))
+        begin, length = begin[at], length[at]
+        ends = np.cumsum(length)
+        out = every[np.repeat(begin - ends + length, length) + np.arange(length.sum())]
+        return out, np.append(0, ends)[chunks.splits]
 
 
 _encoders: dict[str, Encoder] = {}
@@ -80,7 +100,6 @@ def cut(docs: DataFrame, tokenizer_path: str, text_col: str = "text", length: in
         end_id: int = 2, keep: list[str] | None = None, with_ids: bool = False) -> DataFrame:
     """A row for each piece of each document: ``piece`` (from 0), ``start`` (ids of the
     document before it), ``length``, ``ids_crc32`` and, on request, the ``ids``."""
-    end = np.array([end_id], "<u4").tobytes()
     fields = [T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
               T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
@@ -91,24 +110,21 @@ def cut(docs: DataFrame, tokenizer_path: str, text_col: str = "text", length: in
     def make(texts):
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = Encoder(tokenizer_path)
-        columns: list[list] = [[] for _ in kinds[:4]]
-        splits, texts_ids = [0], []
-        for ids in _encoders[tokenizer_path].encode(texts):
-            ids += end
-            total = len(ids) // 4
-            bounds = [0, *range((total - 1) % length + 1, total + 1, length)]
-            for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                part = ids[4 * a:4 * b]
-                for column, value in zip(columns, (piece, a, b - a, zlib.crc32(part))):
-                    column.append(value)
-            splits.append(splits[-1] + len(bounds) - 1)
-            if with_ids:
-                texts_ids.append(ids)
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+        ids, bounds = _encoders[tokenizer_path].encode(texts)
+        ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+        total = np.diff(bounds) + 1
+        many = (total - 1) // length + 1
+        splits = np.append(0, np.cumsum(many))
+        piece = np.arange(splits[-1]) - np.repeat(splits[:-1], many)
+        first = np.repeat((total - 1) % length + 1, many)
+        start = np.where(piece > 0, first + (piece - 1) * length, 0)
+        size = np.where(piece > 0, length, first)
+        ends = np.append(0, np.cumsum(size))
+        raw = memoryview(ids.tobytes())
+        crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in pairwise(ends.tolist())]
+        arrays = [pa.array(c, k) for c, k in zip((piece, start, size, crc), kinds)]
         if with_ids:
-            ends = np.cumsum([0, *columns[2]])
-            arrays.append(pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts_ids), "<i4"))))
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32))))
         pieces = pa.StructArray.from_arrays(arrays, [f.name for f in fields])
         return {"_pieces": pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pieces)}
 
@@ -194,7 +210,8 @@ def pack(pieces: DataFrame, groups: int, length: int = 1024) -> DataFrame:
             yield from (table.append_column(names[0], pa.array(bins))
                         .append_column(names[1], pa.array(offsets)).to_batches())
 
-    return pieces.select(*kept).repartition(groups).mapInArrow(run, schema)
+    # Sorted, so that a task which is repeated places every piece as before.
+    return pieces.select(*kept).repartition(groups).sortWithinPartitions(*kept).mapInArrow(run, schema)
 
 
 def packed(docs: DataFrame, tokenizer_path: str, text_col: str = "text", length: int = 1024,

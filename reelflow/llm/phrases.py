@@ -20,6 +20,7 @@ are empty, a null language is ``und``, and repeated rows count each for itself.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -97,11 +98,21 @@ def _active(words: Words, table: np.ndarray, longest: int
         reached = np.where(reached > 0, np.maximum(reached, since), 0)
 
 
+def _packed(texts: DataFrame, table: np.ndarray) -> Broadcast:
+    """The table for all tasks; most of it is empty, so it travels compressed."""
+    return texts.sparkSession.sparkContext.broadcast(zlib.compress(table, 1))
+
+
+def _unpacked(table: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table.value), np.uint8)
+
+
 def _scan(shard: DataFrame, step: int, shards: int, table: Broadcast, longest: int) -> DataFrame:
     """Counts (key, n) of the phrases that are active in a scan. The key of an empty phrase
     stands for all words of a language."""
     def run(batches):
         totals: dict[int, int] = {}
+        reached = _unpacked(table)
 
         def keys():
             for batch in batches:
@@ -110,7 +121,7 @@ def _scan(shard: DataFrame, step: int, shards: int, table: Broadcast, longest: i
                     for language, n in zip(*np.unique(words.language, return_counts=True)):
                         totals[language] = totals.get(language, 0) + int(n)
                     yield _keys(words, np.arange(len(words.hashes)), 1, longest)
-                for _, _, found, since in _active(words, table.value, longest):
+                for _, _, found, since in _active(words, reached, longest):
                     yield found[step <= since.astype(np.int64) + shards]
 
         for key, n in tx.key_counts(keys()):
@@ -142,13 +153,13 @@ def count_phrases(texts: DataFrame, longest: int, least: int, shards: int, table
     last = 0  # the latest scan in which a phrase reached the threshold
     while len(counted) < last + shards:
         step = len(counted) + 1
-        known = texts.sparkSession.sparkContext.broadcast(table)
+        known = _packed(texts, table)
         shard = texts.where(F.col("_shard") == step % shards).select("_text", "_language")
         counted.append(tx.stored(_scan(shard, step, shards, known, longest)))
         reached = _marked(counted[-1].where((F.col("n") >= -(-least // shards)) & (F.col("key") >= 0)), table_bits)
         if (new := reached & (table == 0)).any():
             table, last = np.where(new, np.uint8(step), table), step
-        known.unpersist()
+        known.destroy()
     total = reduce(DataFrame.unionAll, counted).groupBy("key").agg(F.sum("n").alias("n"))
     return tx.stored(total.where(F.col("n") >= least))
 
@@ -157,15 +168,15 @@ def _spelled(texts: DataFrame, counts: DataFrame, longest: int, table_bits: int)
     """Rows (key, lang, phrase, first, rest) for the counted phrases of two words or more.
     ``first`` and ``rest``: keys of the two parts for a cut after each word but the last.
     Some rows are of other phrases, or repeated."""
-    known = texts.sparkSession.sparkContext.broadcast(_marked(counts, table_bits).view(np.uint8))
+    known = _packed(texts, _marked(counts, table_bits).view(np.uint8))
 
     def run(batches):
-        done = np.zeros(0, np.int64)
+        done, marked = np.zeros(0, np.int64), _unpacked(known)
         for batch in batches:
             words = _words(batch)
             data = words.tokens.data.tobytes()
-            for length, at, keys, _ in _active(words, known.value, longest):
-                counted = known.value[keys & (len(known.value) - 1)] > 0
+            for length, at, keys, _ in _active(words, marked, longest):
+                counted = marked[keys & (len(marked) - 1)] > 0
                 keys, first = np.unique(keys[counted], return_index=True)
                 new = ~np.isin(keys, done)
                 keys, at = keys[new], at[counted][first[new]]

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -168,6 +170,20 @@ def key_counts(keys: Iterable[np.ndarray], most: int = 2_000_000
         yield held, counts
 
 
+def slices(batch: pa.RecordBatch, text: int, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose texts, in column number ``text``, have at most about ``most``
+    bytes; a longer text gets a part of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(False).astype(np.int64)
+    start = total = 0
+    if sizes.sum() > most:
+        for row, size in enumerate(sizes.tolist()):
+            if row > start and total + size > most:
+                yield batch.slice(start, row - start)
+                start, total = row, 0
+            total += size
+    yield batch.slice(start)
+
+
 def without(df: DataFrame, names: Iterable[str]) -> list[str]:
     """Columns of ``df`` whose names differ from ``names`` whatever their case."""
     taken = {n.lower() for n in names}
@@ -190,7 +206,7 @@ def with_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
     schema = T.StructType([*(df.schema[c] for c in kept), *fields])
 
     def run(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(partial(slices, text=inputs.index(text_col)), batches)):
             made = make(*(batch.column(inputs.index(c)) for c in (text_col, *also)))
             out = pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], *(pa.array(made[n]) for n in names)],

@@ -9,8 +9,8 @@ long, is gathered in one task.
 
 Arguments are checked against the tool's JSON schema (type, required, properties,
 additionalProperties, enum and items). Every distinct call is returned once, with the first
-problem found as its ``status``: ``no_id``, ``unknown_tool``, ``bad_arguments``, ``cyclic``,
-``repeated_id``, ``no_result`` or ``ok``.
+problem found as its ``status``: ``no_id``, ``unknown_tool``, ``bad_schema``, ``bad_arguments``,
+``cyclic``, ``repeated_id``, ``no_result`` or ``ok``.
 
 Call ids may repeat in a conversation. A result, or a call that builds on another, means the
 latest call with that id up to its own turn, or the first one if all come later. Of several
@@ -22,6 +22,8 @@ A call that builds on an unknown one has depth 0. Rows without a call id are eac
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from functools import lru_cache, reduce
 from operator import and_
 
@@ -35,31 +37,58 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
           "integer": int, "number": (int, float)}
 
 
-def conforms(value, schema: dict) -> bool:
-    """Whether a JSON value fits a schema."""
-    kind = schema.get("type")
-    if kind and not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number"):
-        return False
-    if "enum" in schema and value not in schema["enum"]:
+def conforms(value, schema: dict | bool) -> bool:
+    """Whether a JSON value fits a schema. A malformed schema raises an error."""
+    if isinstance(schema, bool):
+        return schema
+    kinds = schema.get("type", [*_TYPES])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if isinstance(value, bool):
+        kinds = [k for k in kinds if k == "boolean"]
+    if not any(isinstance(value, _TYPES[k]) for k in kinds) or "enum" in schema and value not in schema["enum"]:
         return False
     if isinstance(value, list):
-        return all(conforms(x, schema.get("items", {})) for x in value)
+        return all(conforms(x, schema.get("items", True)) for x in value)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
-        return ({*schema.get("required", ())} <= {*value}
-                and (schema.get("additionalProperties", True) or {*value} <= {*known})
-                and all(conforms(x, known[k]) for k, x in value.items() if k in known))
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+        return {*schema.get("required", ())} <= {*value} and all(
+            conforms(x, known.get(k, others)) for k, x in value.items())
     return True
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _parsed(text: str | None):
+    """The value of a JSON text in a list; an empty one if it isn't JSON or nested too deeply."""
+    try:
+        return [json.loads(text or "", parse_constant=_no_constant)]
+    except (ValueError, RecursionError):
+        return []
+
+
 @lru_cache(1000)
-def _schema(text: str) -> dict:
-    return json.loads(text)
+def _fits(schema: str) -> Callable[[object], bool | None]:
+    """Whether arguments fit a schema given as JSON text; None where the schema is no valid one."""
+    parsed = _parsed(schema)
+
+    def fits(value):
+        try:
+            return conforms(value, parsed[0])
+        except RecursionError:
+            return False
+        except (AttributeError, IndexError, KeyError, TypeError):
+            return None
+
+    return fits
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no spare white space and plain Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare white space and plain Unicode; half characters,
+    which UTF-8 can't hold, stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def _same(*pairs: tuple[str, str]) -> Column:
@@ -130,17 +159,20 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     schemas = tools.groupBy("name").agg(F.min("schema").alias("schema"))
 
     def judge(row: dict) -> tuple[str, str | None]:
+        arguments = _parsed(row["arguments"])
         try:
-            arguments = json.loads(row["arguments"] or "")
-        except ValueError:
-            arguments = None
-        message = None if arguments is None else canonical(
-            {"call": {"arguments": arguments, "id": row["call_id"], "name": row["name"]}, "result": row["content"]})
+            message = canonical({"call": {"arguments": arguments[0], "id": row["call_id"], "name": row["name"]},
+                                 "result": row["content"]})
+        except (IndexError, ValueError, RecursionError):
+            message = None  # no JSON, a number too large for one, or nested too deeply
         if row["call_id"] is None:
             return "no_id", message
         if row["schema"] is None:
             return "unknown_tool", message
-        if arguments is None or not conforms(arguments, _schema(row["schema"])):
+        fits = message is not None and _fits(row["schema"])(arguments[0])
+        if fits is None:
+            return "bad_schema", message
+        if not fits:
             return "bad_arguments", message
         if row["depth"] is None:
             return "cyclic", message

@@ -342,3 +342,40 @@ def test_key_counts_merge():
     for k, n in text.key_counts(keys, most=3):
         total.update(dict(zip(k.tolist(), n.tolist())))
     assert total == {1: 2, 2: 3, 9: 3}
+
+
+def test_any_json_gets_a_status(spark):
+    """Made-up calls and schemas with everything that JSON, or text in its place, may hold."""
+    tools = [("list", '{"type":["object","null"],"properties":{"n":{"type":["integer","null"]}}}'), ("any", "true"),
+             ("broken", '{"type":'), ("odd", '{"type":"date"}'), ("number", "7"), ("rest", '{"additionalProperties":{"type":"string"}}')]
+    deep = lambda n: "[" * n + "]" * n
+    cases = [("list", '{"n":null}', "no_result"), ("list", '{"n":true}', "bad_arguments"), ("list", "null", "no_result"),
+             ("any", r'{"x":"\ud800"}', "no_result"), ("any", deep(100_000), "bad_arguments"), ("rest", deep(600), None),
+             ("any", '{"x":NaN}', "bad_arguments"), ("any", "1e999", "bad_arguments"), ("any", None, "bad_arguments"),
+             ("broken", "{}", "bad_schema"), ("odd", "{}", "bad_schema"), ("number", "{}", "bad_schema"),
+             ("rest", '{"a":"b"}', "no_result"), ("rest", '{"a":1}', "bad_arguments"), ("any", "9" * 5000, "bad_arguments")]
+    calls = spark.createDataFrame([(1, i, f"c{i}", name, arguments, None) for i, (name, arguments, _) in enumerate(cases)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    found = {r.turn: r for r in tool_calls.link_calls(calls, results, spark.createDataFrame(
+        tools, "name string, schema string")).collect()}
+    assert [(i, found[i].status) for i, c in enumerate(cases) if c[2]] == [(i, c[2]) for i, c in enumerate(cases) if c[2]]
+    assert r'"x":"\ud800"' in found[3].message and json.loads(found[3].message)["call"]["arguments"] == {"x": "\ud800"}
+    assert tool_calls.link_calls(calls.where("false"), results, spark.createDataFrame(tools, "name string, schema string")).count() == 0
+
+
+def test_long_harmless_texts_stay_harmless(spark):
+    """Made-up texts: toxic ones hold one marked sentence; the long ones hold hundreds without."""
+    rng = random.Random(3)
+    words = [a + b for a in "bcdfghklmn" for b in ("at", "en", "ill", "orm")]
+    sentence = lambda: " ".join(rng.choices(words, k=8))
+    def text(n, toxic):
+        found = [sentence() for _ in range(n)]
+        if toxic:
+            found[rng.randrange(n)] += " vile slur"
+        return ". ".join(found) + "."
+    rows = spark.createDataFrame([(i, text(12, i % 5 == 0), int(i % 5 == 0)) for i in range(500)], "doc_id long, text string, toxic int")
+    weights = toxicity.fit(labelled_sample(rows, rows, "toxic"))
+    long = spark.createDataFrame([(i, text(3000, i == 0) + " bat" * 3000) for i in range(6)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score(long, weights).collect()}
+    assert scores.pop(0) >= 0.3 and max(scores.values()) < 0.3
