@@ -217,8 +217,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     counts = count_phrases(texts, longest, least, shards, table_bits)
 
     of = lambda part, name: counts.select(F.col("key").alias(part), F.col("n").alias(name))
-    found = tx.stored(_spelled(texts, counts, longest, table_bits).join(counts.withColumnRenamed("n", "a"), "key")
-                      .dropDuplicates(["key"]))
+    # Tasks spell the same phrases, so each is kept once before its count is looked up.
+    found = tx.stored(_spelled(texts, counts, longest, table_bits).dropDuplicates(["key"]).join(
+        counts.withColumnRenamed("n", "a"), "key"))
     longer = (found.where(F.size("first") > 1)
               .select("a", F.explode(F.array(F.element_at("first", -1), F.element_at("rest", 1))).alias("key"))
               .groupBy("key").agg(F.max("a").alias("longer")))
