@@ -58,7 +58,7 @@ def neighbor_walk(r: DataFrame, sims: DataFrame, items_of: DataFrame,
             who.select("user_id"), "user_id", "left_semi")
         nb = ranked_neighbors(theirs, "user_id", k)
         c = salted_join(nb, offers, "neighbor_id", "user_id", hot, SALTS).select(
-            "user_id", "movie_id", F.col("rank").alias("p"))
+            "user_id", "movie_id", F.col("rank").cast("long").alias("p"))
         if exclude is not None:
             c = c.join(exclude, ["user_id", "movie_id"], "left_anti")
         return c

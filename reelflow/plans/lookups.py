@@ -6,16 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.operators import lookups
-from reelflow.plans.lookup_sql import (AGE_BRACKET_SQL,
-                                       BUILD_MOVIE_CATALOG_SQL,
-                                       BUILD_USER_TABLE_SQL,
-                                       ENRICHMENT_COUNTS_SQL,
-                                       EXPORT_USER_IDS_SQL,
-                                       FLATTEN_CATALOG_SQL, FLATTEN_USERS_SQL,
-                                       VALIDATE_API_RECORDS_SQL)
+from reelflow.operators import interactions, lookups
 from reelflow.session import job_dir
 from reelflow.sources import sinks
+from reelflow.sources.fetch import Fetcher
+from reelflow.sources.journal import look_up
 from reelflow.sources.tables import read_table
 
 
@@ -90,28 +85,12 @@ def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.drop_empty_columns(flatten_catalog(spark, data_dir))
 
 
-def enrich_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct movie and user id of the activity log, with the reply
-    its lookup service gave. Here the services' recorded replies stand in
-    for live calls (the latest reply per id; ids never looked up get a null
-    status); :func:`reelflow.sources.fetch.enrich_by_key` makes the live
-    calls with the same output."""
-    from reelflow.operators import interactions
+def enrich_by_key(spark: SparkSession, data_dir: str, fetchers: dict[str, Fetcher], journal: str,
+                  per_second: float = 2.0) -> DataFrame:
+    """Look up every distinct movie and user id of the activity log and return the latest
+    reply for each. ``fetchers`` has one for ``movie`` and one for ``user``; ``journal`` is
+    the folder that records replies from run to run."""
     events = interactions.parse_activity_events(read_table(spark, data_dir, "movielog"))
-    movie_ids = events.select(F.col("movie_id").alias("key")).where("key IS NOT NULL").distinct()
-    user_ids = (events.select(F.col("user_id").cast("string").alias("key"))
-                .where("key IS NOT NULL").distinct())
-
-    def replies(fetches, key_col):
-        f = fetches.select(F.col(key_col).cast("string").alias("key"), "status_code",
-                           "body", "fetched_at")
-        return f.groupBy("key").agg(F.max_by(F.struct("status_code", "body", "fetched_at"),
-                                             F.struct("fetched_at", "body")).alias("r"))
-
-    movies = movie_ids.join(replies(read_table(spark, data_dir, "movie_fetches"),
-                                    "movie_id"), "key", "left")
-    users = user_ids.join(replies(read_table(spark, data_dir, "user_fetches"),
-                                  "user_id"), "key", "left")
-    cols = ["key", "r.status_code", "r.body", "r.fetched_at"]
-    return (movies.select(F.lit("movie").alias("source"), *cols)
-            .unionByName(users.select(F.lit("user").alias("source"), *cols)))
+    named = F.explode(F.array(F.struct(F.lit("movie").alias("source"), F.col("movie_id").alias("key")),
+                              F.struct(F.lit("user").alias("source"), F.col("user_id").cast("string").alias("key"))))
+    return look_up(events.select(named.alias("id")).select("id.*"), journal, fetchers, per_second)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.rows import attach_row
 from reelflow.functions.text import utc_date
-from reelflow.operators import interactions, logs, lookups
+from reelflow.operators import interactions, logs, lookups, uptake
 from reelflow.operators import monitoring as ops
 from reelflow.plans.log_sql import EVENTS_CTE
 from reelflow.sources.tables import read_table
@@ -36,6 +36,19 @@ SELECT user_id, list_sort(list(DISTINCT movie_id)) AS movies,
        CAST(count(DISTINCT movie_id) AS INTEGER) AS n_movies
 FROM watches WHERE user_id IS NOT NULL GROUP BY user_id"""
 
+RECOMMENDATION_UPTAKE_SQL = "WITH " + EVENTS_CTE + """,
+l AS (SELECT * FROM requests WHERE status = 200 AND user_id IS NOT NULL AND ts IS NOT NULL),
+e AS (SELECT user_id, ts, kafka_partition, seq, movie_id, NULL AS list FROM watches
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL
+      UNION ALL SELECT user_id, ts, kafka_partition, seq, NULL, {'p': kafka_partition, 's': seq} FROM l),
+o AS (SELECT movie_id, last_value(list IGNORE NULLS) OVER (
+        PARTITION BY user_id ORDER BY ts, kafka_partition, seq) AS list FROM e),
+w AS (SELECT DISTINCT list.p AS p, list.s AS s, movie_id FROM o WHERE movie_id IS NOT NULL AND list IS NOT NULL),
+i AS (SELECT kafka_partition AS p, seq AS s, unnest(items) AS movie_id FROM l),
+t AS (SELECT DISTINCT p, s FROM i SEMI JOIN w USING (p, s, movie_id))
+SELECT CAST(ts AS DATE) AS day, host, count(*) AS lists, count(t.p) AS taken_up, count(t.p) / count(*) AS uptake
+FROM l LEFT JOIN t ON t.p = kafka_partition AND t.s = seq GROUP BY ALL"""
+
 # Availability per 15-second tick over the trailing five minutes.
 AVAILABILITY_TICKS_CTE = EVENTS_CTE + """,
 r AS (SELECT epoch_us(ts) AS us, status FROM requests WHERE ts IS NOT NULL AND status IS NOT NULL),
@@ -274,3 +287,9 @@ RETENTION_EPOCHS_SQL = _recall_sql(
     "user_id, epoch_start",
     "make_timestamp((epoch_us(ts) // 259200000000) * 259200000000)").replace(
     "{out}", "epoch_start")
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of served lists from which the user then watched a movie, per day and host."""
+    log = read_table(spark, data_dir, "movielog")
+    return uptake.recommendation_uptake(logs.parse_watch_events(log), logs.parse_request_events(log))

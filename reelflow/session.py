@@ -72,7 +72,7 @@ class Parts:
 
     def add(self, df: DataFrame) -> None:
         self.schema = self.schema or df.schema
-        df.select(self.schema.names).write.mode("append").parquet(self.path)
+        df.select(*(df[f.name].cast(f.dataType) for f in self.schema)).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)

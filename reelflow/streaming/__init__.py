@@ -1,6 +1,5 @@
 """Structured Streaming jobs over the activity topic.
 
-Every stream removes redelivered copies once, keyed by (partition, offset)
-with state bounded by a watermark on the broker time, and writes to sinks
-that are exactly-once across restarts from its checkpoint.
+Every stream counts a record once, however late it or a copy of it comes, and writes to
+sinks that are exactly-once across restarts from its checkpoint.
 """

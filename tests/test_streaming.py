@@ -41,7 +41,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, sf001):
     got = spark.read.parquet(f"{out}/records").select(
         "kafka_partition", "seq", F.col("is_valid").cast("boolean"), "reason")
     assert diff(spark_rows(got), spark_rows(ingest.validate_log(spark, sf001))) == ""
-    totals = spark.read.parquet(f"{out}/totals").first()
+    totals = jobs.ingest_totals(spark, out).first()
     assert totals.records == got.count() == totals.valid_records + totals.invalid_records
 
 
