@@ -66,8 +66,9 @@ def _stamp(page_id: Column, captured_at: str | None) -> Column:
 
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                    captured_at: str | None = None, least_bytes: int = 1000, folder: str | None = None,
-                   file_records: int = 2000, part_rows: int = 50_000) -> Archives:
-    """Write a record for each page to a new folder (beside the checkpoints by default)."""
+                   file_records: int = 2000, file_bytes: int = 1 << 28, part_rows: int = 50_000) -> Archives:
+    """Write a record for each page to a new folder (beside the checkpoints by default). A
+    file's payloads have at most ``file_bytes`` together, or it holds a single page."""
     spark = pages.sparkSession
     folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
     payload = F.coalesce(F.col(payload_col), F.lit(""))
@@ -92,10 +93,14 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
                                  F.lit(f"\r\nWARC-Profile: {_REVISIT}"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block), F.lit(_END))
-    (known.select(F.concat(head, block)).write.option("lineSep", _END)
-     .option("maxRecordsPerFile", file_records).text(folder))
+    count, largest = rows.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+    small = F.col("size") <= file_bytes // file_records
+    # Pages so large that the usual number would overfill a file are written apart.
+    for pages_of, most in ((small, file_records), (~small, file_bytes // max(largest, 1))):
+        if pages_of is small or largest > file_bytes // file_records:
+            (known.where(pages_of).select(F.concat(head, block)).write.mode("append").option("lineSep", _END)
+             .option("maxRecordsPerFile", max(most, 1)).text(folder))
     # Boundaries only balance the work, so a sample of about 10,000 pages will do.
-    count = pages.count()
     sample = rows.select("url", "at", "id").sample(min(1.0, 10_000 / max(count, 1)), seed=7).collect()
     keys = sorted(_order(url_key(url), at, page) for url, at, page in sample)
     parts = -(-count // part_rows) if keys else 1

@@ -256,6 +256,13 @@ def test_archives_round_trip(spark):
     pages += [(50, None, None), (51, "no scheme\n", "page 1"), (None, "http://a.example/", long)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     rows = warc.capture_histories(spark, warc.write_archives(table, file_records=7, part_rows=10)).collect()
+    bounded = warc.capture_histories(spark, warc.write_archives(table, file_records=7, file_bytes=4000, part_rows=10)).collect()
+    same = lambda found: sorted(str((r.page_id, r.url_key, r.payload_digest, r.record_type, r.refers_to)) for r in found)
+    assert same(bounded) == same(rows)
+    files = {}
+    for r in bounded:
+        files.setdefault(r.archive, []).append(r.payload_bytes if r.record_type == "response" else 0)
+    assert all(len(sizes) <= 7 and (sum(sizes) <= 4000 or len(sizes) == 1) for sizes in files.values())
     assert len(rows) == len(pages)
     for r in rows:
         html = (dict((p, h) for p, _, h in pages)[r.page_id] or "").encode()
