@@ -7,12 +7,26 @@ once with ``json_tuple`` for the values' text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TEXT_RE = r"^-?\d+$"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT hold objects that name a key twice, as JSON does; the last value counts
+    (a session setting)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def number_text(body: Column, key: str, text: Column) -> Column:
+    """A top-level number as it is written in the body (``12.340``); ``text`` is the same
+    number as Spark prints it, which tells it from a nested one with that key."""
+    written = F.regexp_extract_all(body, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda n: n.try_cast("double") == text.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), text)
+
+
 def parsed(body: Column) -> Column:
     """VARIANT of a body, null when it is not valid JSON. The parser stops after the
     first value, so the body is read as the only element of a list: text after the

@@ -27,6 +27,7 @@ USER_TEXT_KEYS = ("user_id", "age", "occupation", "gender")
 def reply_validity(fetches: DataFrame, required: tuple[str, ...]) -> DataFrame:
     """Add ``is_valid`` and ``reason`` ('no_reply', 'http_error',
     'not_json', 'not_object', 'missing_keys') to fetch rows."""
+    J.allow_repeated_keys(fetches.sparkSession)
     v = J.parsed(F.col("body"))
     reason = (F.when(F.col("status_code").isNull(), F.lit("no_reply"))
               .when(F.col("status_code") != 200, F.lit("http_error"))
@@ -62,10 +63,12 @@ def _texts(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One JSON parse per body: the text of each key as ``t_<key>`` and its
     JSON kind as ``k_<key>``."""
     v = J.parsed(F.col("body"))
-    tupled = F.json_tuple(F.col("body"), *keys).alias(*[f"t_{k}" for k in keys])
+    tupled = F.json_tuple(F.col("body"), *keys).alias(*[f"_{k}" for k in keys])
     kinds = [J.kind(F.col("_v"), k).alias(f"k_{k}") for k in keys]
-    return (df.withColumn("_v", v)
-            .select("*", tupled, *kinds).drop("_v"))
+    texts = [F.when(F.col(f"k_{k}") == "NUMBER", J.number_text(F.col("body"), k, F.col(f"_{k}")))
+             .otherwise(F.col(f"_{k}")).alias(f"t_{k}") for k in keys]
+    return (df.withColumn("_v", v).select("*", tupled, *kinds)
+            .select(*df.columns, *texts, *(f"k_{k}" for k in keys)))
 
 
 def flatten_catalog(movie_fetches: DataFrame) -> DataFrame:

@@ -123,12 +123,14 @@ def scoped_recall(watches: DataFrame, requests: DataFrame, scope: list[str],
 
 def tick_counts(requests: DataFrame) -> DataFrame:
     """Requests and successes per 15-second tick t over ``[t - 5 min, t)``.
-    Each record lands in the 20 sliding windows that cover it; partial
-    counts combine map-side, and counts of disjoint inputs add up."""
-    d = requests.where(F.col("ts").isNotNull() & F.col("status").isNotNull())
-    g = d.groupBy(F.window("ts", "5 minutes", "15 seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status") == 200).alias("ok"))
+    Records are counted once, in the 15 seconds that hold them; only those counts are
+    added to the 20 windows around them. Counts of disjoint inputs add up."""
+    seconds = F.unix_seconds("ts")
+    d = requests.where(F.col("ts").isNotNull() & F.col("status").isNotNull()).groupBy(
+        F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(TICK_SECONDS))).alias("since")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 200).alias("ok"))
+    g = d.groupBy(F.window("since", "5 minutes", "15 seconds").alias("w")).agg(
+        F.sum("requests").alias("requests"), F.sum("ok").alias("ok"))
     return g.select(F.col("w.end").alias("tick"), "requests", "ok")
 
 

@@ -345,28 +345,34 @@ def _hybrid_parts(m: DataFrame, min_rating: int):
     return movie_genres, favs, pairs
 
 
-def _demo_scores(cands: DataFrame, m: DataFrame, demographics: DataFrame) -> DataFrame:
+def _demo_scores(cands: DataFrame, m: DataFrame) -> DataFrame:
+    """``cands`` (movie_id, exact and ``who``, a struct of an age and a gender) with
+    ``demo_score``."""
     first = F.min_by(F.struct("age", "gender"), F.struct("ts", "kafka_partition", "seq"))
     audience = m.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("age").alias("mean_age"),
         first.alias("first"))
     by_gender = m.groupBy("movie_id", "gender").agg(
         F.count(F.lit(1)).alias("gender_rows"))
-    me = demographics.select("user_id", F.col("age").alias("u_age"),
-                             F.col("gender").alias("u_gender"))
-    d = (cands.join(me, "user_id", "left").join(audience, "movie_id")
-         .join(by_gender.withColumnRenamed("gender", "u_gender"),
-               ["movie_id", "u_gender"], "left"))
-    exact_score = (_points(F.abs(F.col("u_age") - F.col("first.age")))
+    d = (cands.withColumn("u_gender", F.col("who.gender")).join(audience, "movie_id")
+         .join(by_gender.withColumnRenamed("gender", "u_gender"), ["movie_id", "u_gender"], "left"))
+    exact_score = (_points(F.abs(F.col("who.age") - F.col("first.age")))
                    + F.when(F.col("first.gender") == F.col("u_gender"), 3).otherwise(0))
-    partial_score = (_points(F.abs(F.col("u_age") - F.col("mean_age")))
+    partial_score = (_points(F.abs(F.col("who.age") - F.col("mean_age")))
                      + 3.0 * F.coalesce(F.col("gender_rows"), F.lit(0)) / F.col("rows"))
-    return d.select("user_id", "movie_id",
-                    F.col("match_count").cast("int").alias("match_count"), "exact",
-                    F.when(F.col("exact"), exact_score.cast("double"))
+    return d.select(*cands.columns, F.when(F.col("exact"), exact_score.cast("double"))
                     .otherwise(partial_score).alias("demo_score"))
 
 
+def _with_who(users: DataFrame, demographics: DataFrame) -> DataFrame:
+    """``users`` with ``who``, their age and gender; unknown ones are null inside it."""
+    me = demographics.select("user_id", "age", "gender")
+    return users.join(me, "user_id", "left").withColumn("who", F.struct("age", "gender")).drop("age", "gender")
+
+
+_HYBRID_COLUMNS = ["user_id", "movie_id", "match_count", "exact", "demo_score"]
+
+
 def hybrid_scores(m: DataFrame, demographics: DataFrame,
                   min_rating: int = 5) -> DataFrame:
     """Genre match and demographic closeness of every unseen candidate.
@@ -377,10 +383,10 @@ def hybrid_scores(m: DataFrame, demographics: DataFrame,
     """
     movie_genres, favs, pairs = _hybrid_parts(m, min_rating)
     cands = (favs.join(pairs, "fav").join(movie_genres, "genres")
-             .select("user_id", "movie_id", "match_count", "exact")
+             .select("user_id", "movie_id", F.col("match_count").cast("int").alias("match_count"), "exact")
              .join(m.select("user_id", "movie_id").distinct(),
                    ["user_id", "movie_id"], "left_anti"))
-    return _demo_scores(cands, m, demographics)
+    return _demo_scores(_with_who(cands, demographics), m).select(*_HYBRID_COLUMNS)
 
 
 def recommend_hybrid_top(m: DataFrame, demographics: DataFrame,
@@ -391,8 +397,10 @@ def recommend_hybrid_top(m: DataFrame, demographics: DataFrame,
     Candidates fall into tiers by (exact, match count), known per pair of
     genre sets. Each user takes tiers in order until they hold ``top_n``
     plus the number of movies the user has rated (the most that can be
-    excluded), keeping the whole last tier since demographics break its
-    ties; only those tiers are expanded to movies.
+    excluded). Within a tier, demographics decide, and they depend on the
+    user's age and gender alone. So the movies of each genre set are ranked
+    once for every age and gender, and a user takes from each set of its
+    tiers only as many of the first as could reach the list.
     """
     movie_genres, favs, pairs = _hybrid_parts(m, min_rating)
     set_sizes = movie_genres.groupBy("genres").agg(F.count(F.lit(1)).alias("n_movies"))
@@ -407,13 +415,19 @@ def recommend_hybrid_top(m: DataFrame, demographics: DataFrame,
             .join(tiers, "fav")
             .withColumn("_held", F.coalesce(F.sum("n").over(before), F.lit(0)))
             .where(F.col("_held") < top_n + F.col("n_rated"))
-            .select("user_id", "fav", "exact", "match_count"))
-    cands = (need.join(pairs, ["fav", "exact", "match_count"])
-             .join(movie_genres, "genres")
-             .select("user_id", "movie_id", "match_count", "exact")
-             .join(m.select("user_id", "movie_id").distinct(),
-                   ["user_id", "movie_id"], "left_anti"))
-    return recommend_hybrid(_demo_scores(cands, m, demographics), top_n)
+            .select("user_id", "fav", "exact", "match_count",
+                    (F.col("n_rated") + top_n).alias("depth")))
+    group = ["genres", "exact", "who"]
+    wanted = _with_who(need.join(pairs, ["fav", "exact", "match_count"]).select(
+        "user_id", F.col("match_count").cast("int").alias("match_count"), "genres", "exact", "depth"), demographics)
+    wanted = cut_lineage(wanted)
+    deepest = wanted.groupBy(*group).agg(F.max("depth").alias("deepest"))
+    best = Window.partitionBy(*group).orderBy(F.round("demo_score", config.SIM_DECIMALS).desc(), "movie_id")
+    ranked = (_demo_scores(deepest.join(movie_genres, "genres"), m).withColumn("place", F.row_number().over(best))
+              .where(F.col("place") <= F.col("deepest")).select(*group, "movie_id", "demo_score", "place"))
+    cands = (wanted.join(ranked, group).where(F.col("place") <= F.col("depth")).select(*_HYBRID_COLUMNS)
+             .join(m.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti"))
+    return recommend_hybrid(cands, top_n)
 
 
 def recommend_hybrid(scores: DataFrame, top_n: int = config.HYBRID_TOP_N) -> DataFrame:

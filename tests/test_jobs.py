@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from reelflow.operators import lookups, similarity
+from reelflow.operators.interactions import parse_activity_events
 from reelflow.plans import lookups as lookup_jobs
 from reelflow.plans import interactions, models, monitoring, serving
 from reelflow.sources import fetch, sinks
@@ -82,11 +83,16 @@ def test_enrichment_through_executors(spark):
     assert got == {"a": (200, '{"id": "a"}'), "b": (404, '{"error": "unknown"}')}
 
 
-def test_enrich_by_key_covers_every_logged_id(spark, sf001):
-    got = lookup_jobs.enrich_by_key(spark, sf001)
-    assert got.groupBy("source", "key").count().where("count > 1").count() == 0
-    answered = got.where(F.col("status_code").isNotNull()).count()
-    assert answered > 0
+def test_enrich_by_key_covers_every_logged_id(spark, sf001, tmp_path):
+    """The services are made up; each repeats the key it was asked for."""
+    fetchers = {"movie": lambda key: (200, f"movie {key}"), "user": lambda key: (200, f"user {key}")}
+    got = lookup_jobs.enrich_by_key(spark, sf001, fetchers, str(tmp_path / "journal"), per_second=5000)
+    assert got.where("status_code <> 200 OR body <> source || ' ' || key").count() == 0
+    events = parse_activity_events(spark.read.parquet(os.path.join(sf001, "movielog.parquet")))
+    for source, column in (("movie", "movie_id"), ("user", "user_id")):
+        logged = {str(r[0]) for r in events.select(column).where(f"{column} IS NOT NULL").distinct().collect()}
+        found = [r.key for r in got.where(F.col("source") == source).collect()]
+        assert {*found} == logged and len(found) == len(logged)
 
 
 def test_export_user_ids_round_trip(spark, sf001):
