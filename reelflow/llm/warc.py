@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.llm import text as tx
 from reelflow.session import checkpoint_dir
 
 _END = "\r\n\r\n"
@@ -77,8 +78,9 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]", "").alias("url"),
         payload.alias("payload"), F.octet_length(payload).alias("size"), F.sha1(payload.cast("binary")).alias("digest"),
         _stamp(F.col(id_col).cast("long"), captured_at).alias("at"))
-    kept = (rows.where(F.col("size") >= least_bytes).groupBy("digest")
-            .agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1"))
+    # Stored, so that Spark knows its size: as long as it is small, no payload is shuffled to meet it.
+    kept = tx.stored(rows.where(F.col("size") >= least_bytes).groupBy("digest")
+                     .agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1"))
     known = rows.join(kept, "digest", "left")
     revisit = F.col("kept").isNotNull() & (F.col("id").isNull() | (F.col("id") < F.col("kept")))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("none")), F.lit(">"))
