@@ -23,8 +23,9 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of all documents under a suffix tree that learns from nine
     tenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tree = suffix_tree.fit(docs.where(fold("doc_id", 10) != 0))
-    return suffix_tree.score(docs, tree, keep=["doc_id"]).select(
+    learn = fold("doc_id", 10) != 0
+    tree = suffix_tree.fit(docs.where(learn))
+    return suffix_tree.score(docs, tree, keep=["doc_id"], learn=learn).select(
         "doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelflow.llm import (decontamination, packing, quality_classifier, quality_rules, sharding, simhash,
@@ -86,6 +87,45 @@ def test_suffix_tree_prefers_familiar_order(spark):
     assert known.score > odd.score and known.score > known.base_score
 
 
+def test_rare_contexts_equal_plain_counts():
+    rng = random.Random(3)
+    size, uniform = 6, 1 / 6
+    learnt = [(rng.randrange(4), rng.randrange(2), min(rng.randrange(9), size - 1)) for _ in range(150)]
+    asked = [(c, b, w) for c in range(5) for b in range(2) for w in range(size)]
+    spots = np.zeros(len(learnt) + len(asked), suffix_tree._SPOT)
+    for i, (context, before, word) in enumerate([*learnt, *asked]):
+        spots[i] = (context, word, (before,), uniform, i, i < len(learnt))
+
+    def chance(p, history, word, evidence):
+        """``p``: each word's chance in the suffix state."""
+        follows = Counter(w for *h, w in learnt if tuple(h[:len(history)]) == history)
+        n = max(follows.total(), 1)
+        given = {w: (k - 0.75) / n for w, k in follows.items() if k > 1}
+        new = [given.get(w, 0) + (1 - sum(given.values())) * p[w] for w in range(size)]
+        gain = sum(k * math.log(new[w] / p[w]) for w, k in follows.items())
+        return new if gain >= evidence else p
+
+    for evidence in (0.5, 3):
+        found = suffix_tree.rare_states(spots, evidence)
+        for (context, before, word), p in zip([*learnt, *asked], found):
+            short = chance([uniform] * size, (context,), word, evidence)
+            assert p == pytest.approx(chance(short, (context, before), word, evidence)[word], rel=1e-5)
+        assert np.allclose(found[len(learnt):].reshape(-1, size).sum(axis=1), 1)
+
+
+def test_texts_that_occur_twice_are_likelier(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(500)], k=60)) for _ in range(120)]
+    rows = [(i, t) for i, t in enumerate([*texts, *texts[:20]])] + [(200, None), (201, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tree = suffix_tree.fit(docs)
+    for tokens in (1 << 21, 500):  # in one part, and in many
+        found = {r.doc_id: r for r in suffix_tree.score(docs, tree, learn=F.lit(True), part_tokens=tokens).collect()}
+        assert len(found) == len(rows)
+        assert all(found[i].score == pytest.approx(found[120 + i].score) for i in range(20))
+        assert min(found[i].score for i in range(20)) > max(found[i].score for i in range(20, 120)) + 50
+
+
 def test_quality_measures_and_ablation(docs, nothing):
     rows = quality_rules.ledger(docs).collect()
     assert len(rows) == docs.count()
