@@ -40,9 +40,10 @@ _COMMON = 20  # a common context has at least this many times the occurrences th
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A token after a rare context: hashes of the context, of the token and of the words before
-# the context, the token's chance in the states so far, its text, and whether it is learnt from.
-_SPOT = np.dtype([("context", "<u8"), ("word", "<u4"), ("before", "<u4", (1,)), ("chance", "<f4"),
-                  ("text", "<i8"), ("learnt", "?")])
+# the context, the token's chance in the states so far, and whether it is learnt from.
+_SPOT = np.dtype([("context", "<u8"), ("word", "<u4"), ("before", "<u4", (1,)), ("chance", "<f8"), ("learnt", "?")])
+_SENT = {"context": 6, "word": 3, "before": 3}  # bytes of each hash that travel
+_STEPS = 2000  # chances travel as logarithms in steps of 1/2000
 
 
 class Level(NamedTuple):
@@ -215,28 +216,46 @@ def _chances(seq: np.ndarray, begins: np.ndarray, tree: tuple) -> tuple[np.ndarr
     return base, p, rare, shortest
 
 
-def _spots(seq: np.ndarray, begins: np.ndarray, p: np.ndarray, shortest: np.ndarray, texts: np.ndarray,
-           learnt: np.ndarray) -> np.ndarray:
-    """The tokens that follow a rare context."""
+def _spots(seq: np.ndarray, begins: np.ndarray, p: np.ndarray, shortest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that follow a rare context, and the text each is in."""
     at = np.flatnonzero(shortest)
-    row = np.repeat(np.arange(len(texts)), np.diff(begins))[at]
+    row = np.repeat(np.arange(len(begins) - 1), np.diff(begins))[at]
     hashes, length = seq.view(np.uint64), shortest[at]
     context = tx.mix(hashes[at - 1])
     for k in range(2, int(length.max(initial=0)) + 1):
         longer = length >= k
         context[longer] = tx.mix(context[longer] * _MULTIPLIER + hashes[at[longer] - k])
-    out = np.empty(len(at), _SPOT)
+    out = np.zeros(len(at), _SPOT)
     out["context"], out["word"], out["chance"] = context, hashes[at] >> np.uint64(32), p[at]
     for k in range(out["before"].shape[1]):  # before a text there are only end tokens
         out["before"][:, k] = hashes[np.maximum(at - length - 1 - k, begins[row])] >> np.uint64(32)
-    out["text"], out["learnt"] = texts[row], learnt[row]
+    return out, row
+
+
+def pack(spots: np.ndarray) -> np.ndarray:
+    """A row of bytes for each token; ``learnt`` stays behind."""
+    hashes = [np.ascontiguousarray(spots[f]).view(np.uint8).reshape(len(spots), _SPOT[f].itemsize)[:, :n]
+              for f, n in _SENT.items()]
+    chance = np.rint(-_STEPS * np.log(spots["chance"])).clip(0, 65535).astype("<u2")
+    return np.hstack([*hashes, chance.view(np.uint8).reshape(len(spots), 2)])
+
+
+def unpack(data: bytes) -> np.ndarray:
+    rows = np.frombuffer(data, np.uint8).reshape(-1, sum(_SENT.values()) + 2)
+    out, at = np.zeros(len(rows), _SPOT), 0
+    for f, n in _SENT.items():
+        whole = np.zeros((len(rows), _SPOT[f].itemsize), np.uint8)
+        whole[:, :n] = rows[:, at:at + n]
+        out[f] = whole.view(_SPOT[f].base).reshape(out[f].shape)
+        at += n
+    out["chance"] = np.exp(np.ascontiguousarray(rows[:, at:]).view("<u2")[:, 0] / -_STEPS)
     return out
 
 
 def rare_states(spots: np.ndarray, min_evidence: float) -> np.ndarray:
     """The chance of each token once rare contexts that pass the divergence test are states.
     All tokens after a context must be among ``spots``."""
-    p = spots["chance"].astype(float)
+    p = spots["chance"].copy()
     context = spots["context"]
     for k in range(spots["before"].shape[1] + 1):
         if k:
@@ -261,29 +280,39 @@ def _gains(docs: DataFrame, text_col: str, tree, learn: Column, parts: int, min_
         for batch in chain.from_iterable(tx.slices(b, 0) for b in batches):
             seq, begins = _sequence(batch.column(0))
             _, p, _, shortest = _chances(seq, begins, tree.value)
-            spots = _spots(seq, begins, p, shortest, batch.column(1).to_numpy(), batch.column(2).to_numpy(False))
-            part = (spots["context"] % np.uint64(parts)).astype(np.min_scalar_type(parts))
-            spots = spots[np.argsort(part, kind="stable")]
-            sizes = np.bincount(part, minlength=parts)
-            used = np.flatnonzero(sizes)
-            ends = np.append(0, np.cumsum(sizes[used])) * _SPOT.itemsize
+            spots, row = _spots(seq, begins, p, shortest)
+            part = ((spots["context"] >> np.uint64(32)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable")
+            part, row = part[order], row[order]
+            # Tokens of one text and part follow each other; the text is named once for all.
+            runs = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (row[1:] != row[:-1]))[:len(part)])
+            first = np.flatnonzero(np.append(True, part[runs][1:] != part[runs][:-1])[:len(runs)])
+            ends = np.append(runs[first], len(part)) * (sum(_SENT.values()) + 2)
+            lists = pa.array(np.append(first, len(runs)), pa.int32())
+            texts = pa.array(row[runs])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype(np.int32)), pa.Array.from_buffers(pa.binary(), len(used), [
-                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spots.tobytes())])],
-                names=["part", "spots"])
+                [pa.array(part[runs[first]].astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(first), [
+                     None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(pack(spots[order]).tobytes())]),
+                 pa.ListArray.from_arrays(lists, pa.array(np.diff(np.append(runs, len(part))), pa.int32())),
+                 *(pa.ListArray.from_arrays(lists, batch.column(c).take(texts)) for c in (1, 2))],
+                names=["part", "spots", "many", "texts", "learnt"])
 
     def judge(batches):
-        held = [x.as_buffer() for b in batches for x in b.column(1)]
-        spots = np.frombuffer(b"".join(held), _SPOT)
-        del held
-        gain = np.log10(rare_states(spots, min_evidence) / spots["chance"])
-        changed = gain != 0
-        texts, at = np.unique(spots["text"][changed], return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(texts), pa.array(np.bincount(at, gain[changed], len(texts)).astype(float))], names=["_text", "_gain"])
+        held = [b for b in batches if b.num_rows]
+        column = lambda name: np.concatenate([b.column(name).flatten().to_numpy(False) for b in held])
+        if held:
+            many = column("many")
+            spots = unpack(b"".join(x.as_buffer() for b in held for x in b.column("spots")))
+            spots["learnt"] = np.repeat(column("learnt"), many)
+            gain = np.log10(rare_states(spots, min_evidence) / spots["chance"])
+            texts, at = np.unique(column("texts"), return_inverse=True)
+            total = np.bincount(np.repeat(at, many), gain, len(texts))
+            yield pa.RecordBatch.from_arrays([pa.array(texts[total != 0]), pa.array(total[total != 0])],
+                                             names=["_text", "_gain"])
 
     sent = docs.select(text_col, _text_key(text_col), F.coalesce(learn, F.lit(False)).alias("_learn")).mapInArrow(
-        send, "part int, spots binary")
+        send, "part int, spots binary, many array<int>, texts array<long>, learnt array<boolean>")
     return sent.repartitionById(parts, F.col("part")).mapInArrow(judge, "_text long, _gain double").groupBy(
         "_text").agg(F.sum("_gain").alias("_gain"))
 

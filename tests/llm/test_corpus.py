@@ -94,7 +94,7 @@ def test_rare_contexts_equal_plain_counts():
     asked = [(c, b, w) for c in range(5) for b in range(2) for w in range(size)]
     spots = np.zeros(len(learnt) + len(asked), suffix_tree._SPOT)
     for i, (context, before, word) in enumerate([*learnt, *asked]):
-        spots[i] = (context, word, (before,), uniform, i, i < len(learnt))
+        spots[i] = (context, word, (before,), uniform, i < len(learnt))
 
     def chance(p, history, word, evidence):
         """``p``: each word's chance in the suffix state."""
@@ -111,6 +111,9 @@ def test_rare_contexts_equal_plain_counts():
             short = chance([uniform] * size, (context,), word, evidence)
             assert p == pytest.approx(chance(short, (context, before), word, evidence)[word], rel=1e-5)
         assert np.allclose(found[len(learnt):].reshape(-1, size).sum(axis=1), 1)
+    back = suffix_tree.unpack(suffix_tree.pack(spots).tobytes())
+    assert all((back[f] == spots[f]).all() for f in ("context", "word", "before"))
+    assert np.allclose(back["chance"], uniform, rtol=3e-4)
 
 
 def test_texts_that_occur_twice_are_likelier(spark):
