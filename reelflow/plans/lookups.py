@@ -7,12 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import interactions, lookups
+from reelflow.plans import interactions as cleaning
+from reelflow.plans.interaction_sql import INTERACTIONS_CTE
 from reelflow.session import job_dir
 from reelflow.sources import sinks
 from reelflow.sources.fetch import Fetcher
 from reelflow.sources.journal import look_up
 from reelflow.sources.tables import read_table
 
+PENDING_LOOKUPS_SQL = "WITH " + INTERACTIONS_CTE + """,
+wanted AS (SELECT 'movie' AS source, movie_id AS key FROM common WHERE kind = 'rating'
+           UNION ALL SELECT 'user', CAST(user_id AS VARCHAR) FROM common WHERE kind = 'rating')
+SELECT source, key, count(*) AS ratings,
+       (SELECT count(*) FROM replies r WHERE r.source = w.source AND r.key = w.key) AS attempts,
+       (SELECT arg_max(reason, (fetched_at, reason)) FROM replies r
+        WHERE r.source = w.source AND r.key = w.key) AS last_reason
+FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM replies r WHERE r.source = w.source AND r.key = w.key AND r.reason IS NULL)
+GROUP BY source, key"""
+
 
 def validate_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup reply of both services, usable or not, with a reason."""
@@ -94,3 +107,17 @@ def enrich_by_key(spark: SparkSession, data_dir: str, fetchers: dict[str, Fetche
     named = F.explode(F.array(F.struct(F.lit("movie").alias("source"), F.col("movie_id").alias("key")),
                               F.struct(F.lit("user").alias("source"), F.col("user_id").cast("string").alias("key"))))
     return look_up(events.select(named.alias("id")).select("id.*"), journal, fetchers, per_second)
+
+
+def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies and users of recent ratings that no lookup has answered usably yet, with the
+    number of ratings that wait for them and why the last attempt failed."""
+    named = lambda source, key: F.struct(F.lit(source).alias("source"), F.col(key).cast("string").alias("key"))
+    wanted = (cleaning.common_entities(spark, data_dir).where("kind = 'rating'")
+              .select(F.explode(F.array(named("movie", "movie_id"), named("user", "user_id"))).alias("w"))
+              .groupBy("w.source", "w.key").agg(F.count(F.lit(1)).alias("ratings")))
+    tried = validate_api_records(spark, data_dir).groupBy("source", "key").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("is_valid").alias("answered"),
+        F.max(F.struct("fetched_at", "reason"))["reason"].alias("last_reason"))
+    return wanted.join(tried, ["source", "key"], "left").where(~F.coalesce("answered", F.lit(False))).select(
+        "source", "key", "ratings", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_reason")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.rows import attach_row
 from reelflow.functions.text import utc_date
-from reelflow.operators import interactions, logs, lookups, uptake
+from reelflow.operators import audience, incidents, interactions, logs, lookups, uptake
 from reelflow.operators import monitoring as ops
 from reelflow.plans.log_sql import EVENTS_CTE
+from reelflow.session import cut_lineage, job_dir
+from reelflow.sources import sinks
 from reelflow.sources.tables import read_table
 
 REQUEST_COUNTS_SQL = "WITH " + EVENTS_CTE + """
@@ -293,3 +295,44 @@ def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of served lists from which the user then watched a movie, per day and host."""
     log = read_table(spark, data_dir, "movielog")
     return uptake.recommendation_uptake(logs.parse_watch_events(log), logs.parse_request_events(log))
+
+
+ALSO_WATCHED_SQL = "WITH " + EVENTS_CTE + """,
+h AS (SELECT DISTINCT user_id, movie_id FROM watches WHERE user_id IS NOT NULL),
+v AS (SELECT movie_id, count(*) AS n FROM h GROUP BY movie_id),
+p AS (SELECT a.movie_id, b.movie_id AS other_id, count(*) AS shared
+      FROM h a JOIN h b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) > 1),
+s AS (SELECT p.*, round(shared / sqrt(x.n::DOUBLE * y.n), 9) AS score
+      FROM p JOIN v x ON x.movie_id = p.movie_id JOIN v y ON y.movie_id = other_id)
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, other_id) AS rank,
+       other_id, shared, score FROM s QUALIFY rank <= 20"""
+
+
+def also_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the 20 others that share most of its audience."""
+    watches = logs.parse_watch_events(read_table(spark, data_dir, "movielog"))
+    return audience.also_watched(watches.where("user_id IS NOT NULL").select("user_id", "movie_id").distinct())
+
+
+INCIDENT_REPORT_SQL = f"""WITH a AS ({AVAILABILITY_ALERTS_SQL}), c AS ({CPU_ALERTS_SQL}), {EVENTS_CTE},
+q AS (SELECT a.started_at, user_id, host, status <> 200 AS bad FROM a JOIN requests
+      ON status IS NOT NULL AND ts >= started_at - INTERVAL 5 MINUTE AND ts < ended_at),
+h AS (SELECT started_at, host, row_number() OVER (PARTITION BY started_at ORDER BY count(*) DESC, host) AS place
+      FROM q WHERE bad GROUP BY started_at, host)
+SELECT started_at, fired_at, ended_at,
+       (SELECT count(*) FROM q WHERE q.started_at = a.started_at) AS requests,
+       (SELECT count(*) FROM q WHERE q.started_at = a.started_at AND bad) AS failed,
+       (SELECT count(DISTINCT user_id) FROM q WHERE q.started_at = a.started_at AND bad) AS users_hit,
+       (SELECT max(host) FROM h WHERE h.started_at = a.started_at AND place = 1) AS worst_host,
+       (SELECT count(*) FROM c WHERE c.started_at <= a.ended_at AND c.ended_at >= a.started_at) AS cpu_alerts
+FROM a"""
+
+
+def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every low-availability alert with the requests it saw, the users hit, the worst host
+    and the CPU alerts at the same time. The table is written."""
+    alerts = cut_lineage(availability_alerts(spark, data_dir).select("started_at", "fired_at", "ended_at"))
+    path = job_dir(spark, "incident_report")
+    sinks.write_table(incidents.incident_report(alerts, request_events(spark, data_dir),
+                                                cpu_alerts(spark, data_dir)), path)
+    return spark.read.parquet(path)
