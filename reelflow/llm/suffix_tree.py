@@ -15,19 +15,20 @@ rare suffix of its history, and with them those of the longer contexts. So the t
 with the corpus, and no task gets more than a bounded share of it for one context.
 
 Words below ``min_share`` have one probability in the root, the mean of theirs; the base
-score looks up their counts by a join. Words are told apart by a 64-bit hash. A text is its lower-cased words
-between white space and one end token; null is an empty text. Repeated rows are learnt from
-as often as they occur, and are scored alike.
+score looks up their counts by a join. Words are told apart by hashes. A text is its
+lower-cased words between white space and one end token; null is an empty text. Repeated
+rows are learnt from as often as they occur, and are scored alike.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,9 +131,26 @@ def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Have Spark delete a step's shuffle files once the step has ended; its result is kept elsewhere."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def fit(docs: DataFrame, text_col: str = "text", contexts: int = 2,
         min_share: float = 2e-7, min_evidence: float = 8.0) -> SuffixTree:
-    """Learn a tree from all texts; contexts have up to ``contexts`` words."""
+    """Learn a tree from all texts; common contexts have up to ``contexts`` words."""
+    with _shuffles_removed(docs.sparkSession):
+        return _fitted(docs, text_col, contexts, min_share, min_evidence)
+
+
+def _fitted(docs: DataFrame, text_col: str, contexts: int, min_share: float, min_evidence: float) -> SuffixTree:
     spark = docs.sparkSession
 
     def words_of(texts):
