@@ -240,6 +240,55 @@ def compare_served_models(spark: SparkSession, data_dir: str, k: int = config.TO
     return spark.read.parquet(path)
 
 
+def _lists_to_serve(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``user_id, rank, movie_id`` for ``users`` from a model of ``rows``: user-based lists,
+    or the top-rated movies for users that the model doesn't know."""
+    r = cut_lineage(ratings.latest_ratings(rows))
+    based = recommenders.recommend_user_based(r, cut_lineage(similarity.user_similarity(r)))
+    top = F.array(*[F.lit(x) for x in popular_pool(rows)]).cast("array<string>")
+    unknown = users.join(r.select("user_id").distinct(), "user_id", "left_anti").select(
+        "user_id", F.posexplode(top).alias("rank", "movie_id")).withColumn("rank", F.col("rank") + 1)
+    return cut_lineage(based.select("user_id", "rank", "movie_id").join(users, "user_id", "left_semi")
+                       .unionByName(unknown))
+
+
+def weekly_accuracy(m: DataFrame, start: dt.datetime) -> DataFrame | None:
+    """Accuracy of a model fitted once at ``start`` and of one fitted anew every week, on
+    what users rated above 0 in each week: two rows a week, none (or None) without such
+    ratings. A user without a list counts with zeros."""
+    begin = F.lit(start)
+    week = F.floor((F.unix_micros("ts") - F.unix_micros(begin)) / (7 * 86_400_000_000)).cast("int")
+    later = cut_lineage(m.where(F.col("ts") >= begin).select(
+        "kafka_partition", "seq", "ts", "user_id", "movie_id", "rating", week.alias("week")))
+    results, fixed = None, None
+    # One turn for each week of the log's time, however many ratings there are.
+    for i in sorted(r.week for r in later.select("week").distinct().collect()):
+        truth = cut_lineage(ratings.latest_ratings(later.where(F.col("week") == i))
+                            .where(F.col("rating") > 0).select("user_id", "movie_id"))
+        users = truth.select("user_id").distinct()
+        if fixed is None:
+            fixed = _lists_to_serve(m.where(F.col("ts") < begin), later.select("user_id").distinct())
+        opens = start + dt.timedelta(weeks=i)
+        retrained = fixed if i == 0 else _lists_to_serve(m.where(F.col("ts") < F.lit(opens)), users)
+        for name, lists in (("fixed", fixed), ("retrained", retrained)):
+            scores = users.join(ev.list_metrics(lists, truth), "user_id", "left").fillna(0.0)
+            row = ev.mean_metrics(scores).where(F.col("users") > 0).select(
+                F.lit(opens.date()).alias("week_start"), F.lit(name).alias("model"), "*")
+            results = row if results is None else results.unionByName(row)
+    return results
+
+
+def retraining_benefit(spark: SparkSession, data_dir: str,
+                       start: dt.datetime = config.REPLAY_THRESHOLD) -> DataFrame:
+    """What weekly retraining is worth, to decide how often to retrain; the results are written."""
+    results = weekly_accuracy(interactions(spark, data_dir), start)
+    schema = ("week_start date, model string, users bigint, precision double, recall double, "
+              "f1 double, mrr double")
+    path = job_dir(spark, "retraining_benefit")
+    sinks.write_table(spark.createDataFrame([], schema) if results is None else results, path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _replay(spark, data_dir, threshold=config.REPLAY_THRESHOLD):
     m = interactions(spark, data_dir)
     past = m.where(F.col("ts") < F.lit(threshold))
