@@ -206,13 +206,11 @@ def item_walk(seeds: DataFrame, features: DataFrame, exclude: DataFrame | None,
     movies = cut_lineage(movies)
     set_sims = cut_lineage(set_sims)
     set_sizes = movies.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"))
-    n_pos = (movies.withColumnRenamed("set_key", "sa").join(set_sims, "sa")
-             .join(set_sizes.withColumnRenamed("set_key", "sb"), "sb")
-             .groupBy("movie_id").agg((F.sum("n") - 1).alias("n_pos"))
-             .withColumnRenamed("movie_id", "seed"))
-    pending = cut_lineage(seeds.join(n_pos, "seed", "left").fillna(0, ["n_pos"])
-                          .join(movies.select(F.col("movie_id").alias("seed"),
-                                              F.col("set_key").alias("sa")), "seed", "left"))
+    # Movies related to a seed are those of its set's related sets, itself excepted.
+    n_pos = (set_sims.join(set_sizes.withColumnRenamed("set_key", "sb"), "sb")
+             .groupBy("sa").agg((F.sum("n") - 1).alias("n_pos")))
+    pending = cut_lineage(seeds.join(movies.select(F.col("movie_id").alias("seed"), F.col("set_key").alias("sa")),
+                                     "seed", "left").join(n_pos, "sa", "left").fillna(0, ["n_pos"]))
 
     def seed_top(who: DataFrame, k: int) -> DataFrame:
         """``seed, movie_id, score`` for each seed's first k positive

@@ -82,18 +82,19 @@ def merge_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_interactions(spark: SparkSession, data_dir: str,
                          cutoff: dt.datetime = config.RECENT_CUTOFF,
                          out_dir: str | None = None) -> DataFrame:
-    """The whole cleaning job. Writes the parsed watch and rating tables,
-    the recent common tables, the clean catalog, the user table and the
-    merged interaction table, plus lookup success counts; returns M as read
-    back from its written table."""
+    """The whole cleaning job. Writes the parsed watches and ratings (one table,
+    parted by kind), the recent common events, the clean catalog, the user table
+    and the merged interaction table, plus lookup success counts; returns M as
+    read back from its written table. The log is read and parsed once; every
+    later step starts from a written table."""
     out = out_dir or job_dir(spark, "prepare_interactions")
     movielog = read_table(spark, data_dir, "movielog")
-    sinks.write_table(logs.parse_watch_events(movielog), f"{out}/watches")
-    sinks.write_table(logs.parse_rating_events(movielog), f"{out}/ratings")
-    sinks.write_table(ops.common_entities(recent_events(spark, data_dir, cutoff)),
-                      f"{out}/recent_common", partition_by=["kind"])
-    # Later steps read the written table, so the log is parsed only once more.
-    common = spark.read.parquet(f"{out}/recent_common")
+    events = ops.parse_activity_events(movielog)
+    sinks.write_table(events, f"{out}/events", partition_by=["kind"])
+    stored = spark.read.schema(events.schema)  # a log without events leaves no file to tell it
+    recent = ops.filter_recent(stored.parquet(f"{out}/events"), cutoff)
+    sinks.write_table(ops.common_entities(recent), f"{out}/recent_common", partition_by=["kind"])
+    common = stored.parquet(f"{out}/recent_common")
     movie_ids = common.select(F.col("movie_id").alias("id")).distinct()
     movie_fetches = _restricted(read_table(spark, data_dir, "movie_fetches"), movie_ids,
                                 "movie_id")

@@ -43,8 +43,8 @@ def folder():
 
 
 @pytest.fixture(scope="module")
-def expected(spark, folder):
-    """Metrics of each evaluated user by (method, split), and all interaction rows."""
+def split_rows(spark, folder):
+    """The interaction rows, all and by split, and the genres of the movies in the train rows."""
     m = models.interactions(spark, folder)
     rows = m.collect()
     micros = lambda r: round(r.ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
@@ -52,9 +52,16 @@ def expected(spark, folder):
     parts = defaultdict(list)
     for r in rows:
         parts["train" if micros(r) < low else "validation" if micros(r) < high else "test"].append(r)
-    known = latest(parts["train"])
     features = {r.movie_id: r.genres for r in ratings.item_features(
         spark.createDataFrame(parts["train"], m.schema)).collect()}
+    return rows, parts, features
+
+
+@pytest.fixture(scope="module")
+def expected(split_rows):
+    """Metrics of each evaluated user by (method, split), and all interaction rows."""
+    rows, parts, features = split_rows
+    known = latest(parts["train"])
     lists = {"user_based": brute.user_based_with_seen(known, brute.cosine_users(known), 40),
              "item_based": brute.item_based(known, features, brute.cosine_items(features), 1, False, 40)}
     found = {}
@@ -98,6 +105,30 @@ def test_split_and_segments_equal_plain_version(spark, folder, expected):
     assert all(found[g] == pytest.approx(means(users)) for g, users in groups.items())
 
 
+def test_served_models_equal_plain_version(spark, folder, split_rows):
+    _, parts, features = split_rows
+    known = latest(parts["train"])
+    votes = {r.movie_id: (-(r.vote_average or 0), -(r.vote_count or 0)) for r in parts["train"]}
+    top = sorted(votes, key=lambda i: (*votes[i], i))[:20]
+    lists = {"user_based": brute.user_based(known, brute.cosine_users(known)),
+             "item_based": brute.item_based(known, features, brute.cosine_items(features), 4, True),
+             "popular": {u: [(i,) for i in top] for u in known}}
+    found = {(r.method, r.split): r for r in evaluation.compare_served_models(spark, folder).collect()}
+    assert len(found) == 8
+    for method, of in lists.items():
+        for split in ("validation", "test"):
+            scores, movies = {}, set()
+            for user, rated in latest(parts[split]).items():
+                liked = {i for i, x in rated.items() if x > 0}
+                if liked and user in known:
+                    listed = [x[0] for x in of.get(user, [])]
+                    scores[user] = accuracy(listed, liked) if listed else (0, 0, 0, 0)
+                    movies |= {*listed}
+            r = found[method, split]
+            assert (r.users, r.precision, r.recall, r.f1, r.mrr) == pytest.approx(means(scores))
+            assert r.movies == len(movies)
+
+
 def test_incident_worked_case(spark):
     at = lambda minute, second=0: dt.datetime(2025, 2, 1, 12, minute, second)
     alerts = spark.createDataFrame([(at(10), at(12), at(20)), (at(50), at(52), at(53))],
