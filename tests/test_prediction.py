@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from reelflow.operators import prediction
-from reelflow.plans import evaluation
+from reelflow.plans import evaluation, interactions
+from reelflow.plans.prediction import predict_ratings
+from reelflow.streaming import monitors
 from tests import brute
 from tests.test_evaluation import accuracy, latest
 
@@ -100,3 +102,13 @@ def test_weekly_accuracy_equals_plain_version(spark):
     assert {*found} == {*expected} and len(found) == 6
     assert all(found[k] == pytest.approx(v) for k, v in expected.items())
     assert evaluation.weekly_accuracy(m.limit(0), start) is None
+
+
+def test_log_without_events(spark, tmp_path):
+    d = str(tmp_path)
+    reply = "fetched_at timestamp, status_code int, body string"
+    for name, schema in (("movielog", monitors.MOVIELOG_SCHEMA), ("movie_fetches", f"movie_id string, {reply}"),
+                         ("user_fetches", f"user_id long, {reply}")):
+        spark.createDataFrame([], schema).write.parquet(f"{d}/{name}.parquet")
+    for job in (interactions.prepare_interactions, predict_ratings, evaluation.retraining_benefit):
+        assert job(spark, d).count() == 0
