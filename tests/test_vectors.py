@@ -1,8 +1,48 @@
 """Similar vectors, found block by block, against every pair by hand."""
 
+import random
 import re
 
-from reelflow.operators import audience
+from reelflow.operators import audience, similarity, vectors
+
+
+def _ratings(spark, seed=3):
+    rng = random.Random(seed)
+    # Made up for the test: user 1 rated everything, user 2 nothing that others did.
+    rows = {(1, f"m{i}"): rng.randint(0, 5) for i in range(30)} | {(2, "alone"): 5}
+    rows |= {(rng.randint(3, 40), f"m{int(30 * rng.random() ** 2)}"): rng.randint(0, 5) for _ in range(200)}
+    return rows, spark.createDataFrame([(*k, v) for k, v in rows.items()],
+                                       "user_id bigint, movie_id string, rating int")
+
+
+def _all_pairs(rows):
+    by_user = {}
+    for (u, m), x in rows.items():
+        by_user.setdefault(u, {})[m] = x
+    norm = {u: sum(x * x for x in v.values()) ** 0.5 for u, v in by_user.items()}
+    pairs = {(u, v): sum(x * b.get(m, 0) for m, x in a.items()) for u, a in by_user.items()
+             for v, b in by_user.items() if u != v}
+    return {(u, v): dot / (norm[u] * norm[v]) for (u, v), dot in pairs.items() if dot}
+
+
+def test_blocks_give_every_pair_and_the_nearest(spark):
+    rows, r = _ratings(spark)
+    expected = _all_pairs(rows)
+    entries = similarity.user_vectors(r)
+    for size in (20, 1000):
+        found = vectors.similar(entries, entries, block_entries=size).collect()
+        assert {(x.id, x.neighbor_id): round(x.sim, 12) for x in found} == {
+            k: round(v, 12) for k, v in expected.items()}
+        assert len(found) == len(expected) == sum(x.related for x in found)
+    best = {}
+    for (u, v), sim in expected.items():
+        best.setdefault(u, []).append((round(sim, 9), v))
+    near = vectors.similar(entries, entries, 4, block_entries=20).withColumnRenamed("id", "user_id")
+    got = {}
+    for x in similarity.ranked_neighbors(near, "user_id", 4).orderBy("user_id", "rank").collect():
+        got.setdefault(x.user_id, []).append((x.sim, x.neighbor_id))
+    assert got == {u: sorted(v, reverse=True)[:4] for u, v in best.items()}
+    assert near.agg({"related": "sum"}).first()[0] == len(expected)
 
 
 def test_shared_audiences_without_shuffling_pairs(spark):
