@@ -3,7 +3,7 @@
 import random
 import re
 
-from reelflow.operators import audience, similarity, vectors
+from reelflow.operators import audience, recommenders, similarity, vectors
 
 
 def _ratings(spark, seed=3):
@@ -45,6 +45,14 @@ def test_blocks_give_every_pair_and_the_nearest(spark):
     assert near.agg({"related": "sum"}).first()[0] == len(expected)
 
 
+def test_lists_are_the_same_without_a_stored_similarity_table(spark):
+    _, r = _ratings(spark)
+    sims = similarity.user_similarity(r)
+    for recommend in (recommenders.recommend_user_based, recommenders.recommend_user_based_with_seen):
+        found = sorted(map(tuple, recommend(r, top_n=8).collect()))
+        assert found and found == sorted(map(tuple, recommend(r, sims, 8).collect()))
+
+
 def test_shared_audiences_without_shuffling_pairs(spark):
     watched = {"a": {1, 2, 3}, "b": {1, 2}, "c": {3}, "d": {1, 2, 4, 5}}
     df = spark.createDataFrame([(u, m) for m, users in watched.items() for u in users],
