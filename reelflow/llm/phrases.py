@@ -28,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm import text as tx
@@ -37,6 +37,8 @@ from reelflow.session import checkpoint_dir
 _LONGEST = np.int64(-1 << 63)  # the sign marks phrases of full length, which activate no other
 _BITMAP = 1 << 15  # bits in one row of Spark's bitmap functions
 _KEPT = 2_000_000  # phrases that a task remembers having spelled
+_DRAWN = 5  # occurrences of a phrase that are spelled at first, at least on average
+_STEP = 4  # phrases whose counts differ by less than this factor are drawn alike
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 
@@ -133,15 +135,18 @@ def _scan(shard: DataFrame, step: int, shards: int, table: Broadcast, longest: i
     return shard.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _marked(keys: DataFrame, bits: int) -> np.ndarray:
-    """Whether a ``key`` falls on each place of a table of 2^bits; the driver gets a bit for each."""
+def _marked(keys: DataFrame, bits: int, level: Column | None = None) -> np.ndarray:
+    """The highest ``level``, or else 1, of the keys that fall on each place of a table of
+    2^bits, 0 without any; the driver gets a bit for each place and level."""
     place = F.col("key").bitwiseAND((1 << bits) - 1)
-    rows = keys.groupBy(F.shiftright(place, 15).alias("row")).agg(
+    level = F.lit(1) if level is None else level
+    rows = keys.groupBy(level.alias("level"), F.shiftright(place, 15).alias("row")).agg(
         F.bitmap_construct_agg(place.bitwiseAND(_BITMAP - 1)).alias("bits")).collect()
-    out = np.zeros(1 << bits, bool)
+    out = np.zeros(1 << bits, np.uint8)
     for row in rows:
-        out[row.row * _BITMAP:(row.row + 1) * _BITMAP] = np.unpackbits(
-            np.frombuffer(row.bits, np.uint8), bitorder="little")
+        part = out[row.row * _BITMAP:(row.row + 1) * _BITMAP]
+        found = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")[:len(part)]
+        np.maximum(part, found * np.uint8(row.level), out=part)
     return out
 
 
@@ -157,26 +162,31 @@ def count_phrases(texts: DataFrame, longest: int, least: int, shards: int, table
         shard = texts.where(F.col("_shard") == step % shards).select("_text", "_language")
         counted.append(tx.stored(_scan(shard, step, shards, known, longest)))
         reached = _marked(counted[-1].where((F.col("n") >= -(-least // shards)) & (F.col("key") >= 0)), table_bits)
-        if (new := reached & (table == 0)).any():
+        if (new := (reached > 0) & (table == 0)).any():
             table, last = np.where(new, np.uint8(step), table), step
         known.destroy()
     total = reduce(DataFrame.unionAll, counted).groupBy("key").agg(F.sum("n").alias("n"))
     return tx.stored(total.where(F.col("n") >= least))
 
 
-def _spelled(texts: DataFrame, counts: DataFrame, longest: int, table_bits: int) -> DataFrame:
-    """Rows (key, lang, phrase, first, rest) for the counted phrases of two words or more.
-    ``first`` and ``rest``: keys of the two parts for a cut after each word but the last.
-    Some rows are of other phrases, or repeated."""
-    known = _packed(texts, _marked(counts, table_bits).view(np.uint8))
+def _spelled(texts: DataFrame, known: Broadcast, wanted: Broadcast, least: int, longest: int) -> DataFrame:
+    """Rows (key, lang, phrase, first, rest) for phrases of two words or more that ``wanted``
+    marks; ``known`` marks all that were counted. ``first`` and ``rest``: keys of the two parts
+    for a cut after each word but the last. Some rows are of other phrases, or repeated.
+
+    Where the mark is 1, every task spells the phrase. From 2 on it stands for the phrase's
+    count, and only about as many occurrences as _DRAWN are picked from all texts."""
+    chances = np.minimum(1, np.append([0, 1], _DRAWN / (least * float(_STEP) ** np.arange(254))))
 
     def run(batches):
-        done, marked = np.zeros(0, np.int64), _unpacked(known)
+        done, marked, picked = np.zeros(0, np.int64), _unpacked(known), _unpacked(wanted)
         for batch in batches:
             words = _words(batch)
             data = words.tokens.data.tobytes()
+            rows = tx.mix(batch.column("_row").to_numpy().astype(np.uint64))
             for length, at, keys, _ in _active(words, marked, longest):
-                counted = marked[keys & (len(marked) - 1)] > 0
+                draws = tx.mix(rows[words.row[at]] + at.astype(np.uint64)) / 2.0 ** 64
+                counted = draws < chances[picked[keys & (len(picked) - 1)]]
                 keys, first = np.unique(keys[counted], return_index=True)
                 new = ~np.isin(keys, done)
                 keys, at = keys[new], at[counted][first[new]]
@@ -191,10 +201,30 @@ def _spelled(texts: DataFrame, counts: DataFrame, longest: int, table_bits: int)
                      *(pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.stack(p, axis=1).ravel())) for p in parts)],
                     names=["key", "lang", "phrase", "first", "rest"])
 
-    return texts.select("_text", "_language", "_lang").mapInArrow(
+    return texts.select("_text", "_language", "_lang", "_row").mapInArrow(
         run, "key long, lang string, phrase string, first array<long>, rest array<long>")
 
 
+def spell(texts: DataFrame, counts: DataFrame, least: int, longest: int, table_bits: int) -> DataFrame:
+    """One row (key, lang, phrase, first, rest, a) for each phrase of two words or more in
+    ``counts``, where ``a`` is its count (see :func:`_spelled`).
+
+    A frequent phrase occurs in most tasks. So a few of its occurrences are spelled first, and
+    then, wherever they occur, the few phrases of which none was picked."""
+    known = _packed(texts, _marked(counts, table_bits))
+    level = 2 + F.floor(F.log(float(_STEP), F.col("n") / least)).cast("int")
+    found, left = None, counts
+    for marks in (level, None):
+        wanted = _packed(texts, _marked(left, table_bits, marks))
+        rows = tx.stored(_spelled(texts, known, wanted, least, longest).dropDuplicates(["key"]).join(
+            left.withColumnRenamed("n", "a"), "key"))
+        found = rows if found is None else found.unionAll(rows)
+        left = counts.join(rows.select("key"), "key", "left_anti")
+        wanted.destroy()
+    known.destroy()
+    return found
+
+
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5,
                  least: int = 100, most: int = 2000, covered: int = 100, shards: int = 4,
                  table_bits: int = 24) -> DataFrame:
@@ -211,15 +241,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     path = f"{checkpoint_dir(spark).rstrip('/')}/phrases-{uuid.uuid4().hex}"
     docs.select(F.col(text_col).alias("_text"), language.alias("_lang"), F.xxhash64(language).alias("_language"),
-                (F.monotonically_increasing_id() % shards).cast("int").alias("_shard")
-                ).write.partitionBy("_shard").parquet(path)
-    texts = spark.read.schema("_text string, _lang string, _language long, _shard int").parquet(path)
+                F.monotonically_increasing_id().alias("_row")).withColumn(
+        "_shard", (F.col("_row") % shards).cast("int")).write.partitionBy("_shard").parquet(path)
+    texts = spark.read.schema("_text string, _lang string, _language long, _row long, _shard int").parquet(path)
     counts = count_phrases(texts, longest, least, shards, table_bits)
 
     of = lambda part, name: counts.select(F.col("key").alias(part), F.col("n").alias(name))
-    # Tasks spell the same phrases, so each is kept once before its count is looked up.
-    found = tx.stored(_spelled(texts, counts, longest, table_bits).dropDuplicates(["key"]).join(
-        counts.withColumnRenamed("n", "a"), "key"))
+    found = spell(texts, counts, least, longest, table_bits)
     longer = (found.where(F.size("first") > 1)
               .select("a", F.explode(F.array(F.element_at("first", -1), F.element_at("rest", 1))).alias("key"))
               .groupBy("key").agg(F.max("a").alias("longer")))

@@ -86,6 +86,26 @@ def test_phrases_equal_a_full_count(spark, least, most, covered, longest, shards
     assert {tuple(r) for r in found.collect()} == expected_phrases(rows, least, most, covered, longest)
 
 
+def test_few_tasks_spell_a_frequent_phrase(spark, monkeypatch):
+    made = []
+    spelled = phrases._spelled
+    monkeypatch.setattr(phrases, "_spelled", lambda *args: made.append(spelled(*args).localCheckpoint()) or made[-1])
+    rng = random.Random(5)
+    rows = [("p", " ".join(f"w{i}" for i in range(k, k + 6))) for k in range(0, 240, 6) for _ in range(rng.randint(90, 400))]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(64)
+    monkeypatch.setattr(phrases.tx, "small_batches", lambda spark: None)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        found = phrases.collocations(docs, table_bits=18)
+        assert {tuple(r) for r in found.collect()} == expected_phrases(rows, 100, 2000, 100, 5)
+        tasks = made[0].rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    n_phrases = made[0].unionAll(made[1]).select("key").distinct().count()
+    assert tasks > 60 and sum(m.count() for m in made) < 15 * n_phrases
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string"), table_bits=15).count() == 0
 
