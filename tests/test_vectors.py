@@ -4,6 +4,7 @@ import random
 import re
 
 from reelflow.operators import audience, recommenders, similarity, vectors
+from tests import brute
 
 
 def _ratings(spark, seed=3):
@@ -64,3 +65,21 @@ def test_shared_audiences_without_shuffling_pairs(spark):
         ("d", 1, "b", 2, 0.707106781), ("d", 2, "a", 2, 0.577350269)]
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", out._jdf.queryExecution().executedPlan().toString())
     assert keys and not [k for k in keys if "movie_id" in k and "other_id" in k]
+
+
+def test_offers_across_blocks_pass_over_neighbours_without_news(spark):
+    rng = random.Random(8)
+    r = {u: {d: rng.randint(1, 5) for d in rng.sample(range(1, 30), 4)} for u in range(60)}
+    r |= {u: {1: 5} for u in range(60, 260)}  # alike, so they offer each other nothing new
+    rows = [(u, d, float(x), sum(y * y for y in m.values()) ** 0.5, x == 5) for u, m in r.items() for d, x in m.items()]
+    entries = spark.createDataFrame(rows, "id long, dim long, weight double, norm double, offered boolean").localCheckpoint()
+    found, related = vectors.offers(entries, 6, known=False, every=True, block_entries=150)
+    sims, expected = brute.cosine_users(r), set()
+    for u in r:
+        near = [v for v in brute.walk_order(u, r, sims) if (u, v) in sims]
+        new = [(d, p) for p, v in enumerate(near, 1) for d, x in r[v].items() if x == 5 and d not in r[u]]
+        firsts = sorted({d: p for d, p in reversed(new)}.values())
+        expected |= {(u, d, p) for d, p in new if len(firsts) < 6 or p <= firsts[5]}
+    got = [tuple(x) for x in found.select("id", "dim", "p").collect()]
+    assert set(got) == expected and len(got) == len(expected) < 260 * 40
+    assert {x.id: x.related for x in related.collect()} == {u: sum(a == u for a, _ in sims) for u in r}
