@@ -1,5 +1,6 @@
 """Similar vectors, found block by block, against every pair by hand."""
 
+import itertools
 import random
 import re
 
@@ -83,3 +84,33 @@ def test_offers_across_blocks_pass_over_neighbours_without_news(spark):
     got = [tuple(x) for x in found.select("id", "dim", "p").collect()]
     assert set(got) == expected and len(got) == len(expected) < 260 * 40
     assert {x.id: x.related for x in related.collect()} == {u: sum(a == u for a, _ in sims) for u in r}
+
+
+def _movies_of_many_sets(spark):
+    """A movie for each three of twelve genres, so nearly as many genre sets as movies."""
+    genres = {f"m{i:03}": set(c) for i, c in enumerate(itertools.combinations("ABCDEFGHIJKL", 3))} | {"z": {"A", "B", "C"}}
+    return genres, spark.createDataFrame([(m, sorted(g)) for m, g in genres.items()], "movie_id string, genres array<string>")
+
+
+def _nearest_movies(genres, seed, skipped, n):
+    near = [(round(len(g & genres[seed]) / 3, 9) if m != seed else 0.0, m) for m, g in genres.items() if m not in skipped]
+    return [m for _, m in sorted(near, reverse=True)[:n]]
+
+
+def test_item_based_lists_store_no_pairs_of_genre_sets(spark, monkeypatch):
+    genres, features = _movies_of_many_sets(spark)
+    rated = {u: {f"m{7 * u:03}", f"m{7 * u + 1:03}"} for u in range(30)}
+    r = spark.createDataFrame([(u, m, 5) for u, movies in rated.items() for m in movies],
+                              "user_id bigint, movie_id string, rating int")
+    stored = []
+
+    def counted(df, store=recommenders.cut_lineage):
+        stored.append((out := store(df)).count())
+        return out
+
+    monkeypatch.setattr(recommenders, "cut_lineage", counted)
+    lists = {}
+    for x in recommenders.recommend_item_based(r, features, 8).orderBy("user_id", "rank").collect():
+        lists.setdefault(x.user_id, []).append(x.movie_id)
+    assert lists == {u: _nearest_movies(genres, min(movies), movies, 8) for u, movies in rated.items()}
+    assert max(stored) < 1000  # there are 30,000 pairs of sets that share a genre
