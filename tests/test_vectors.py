@@ -114,3 +114,20 @@ def test_item_based_lists_store_no_pairs_of_genre_sets(spark, monkeypatch):
         lists.setdefault(x.user_id, []).append(x.movie_id)
     assert lists == {u: _nearest_movies(genres, min(movies), movies, 8) for u, movies in rated.items()}
     assert max(stored) < 1000  # there are 30,000 pairs of sets that share a genre
+
+
+def test_seeds_of_one_genre_set_share_a_ranking(spark, monkeypatch):
+    genres, features = _movies_of_many_sets(spark)
+    r = spark.createDataFrame([(u, m, 1) for u, m in enumerate(sorted(genres))], "user_id bigint, movie_id string, rating int")
+    asked = []
+
+    def similar(left, *args, find=vectors.similar, **options):
+        asked.append(left.select("id").distinct().count())
+        return find(left, *args, **options)
+
+    monkeypatch.setattr(vectors, "similar", similar)
+    lists = {}
+    for x in recommenders.recommend_item_based_with_seen(r, features, 5).orderBy("user_id", "rank").collect():
+        lists.setdefault(x.seed_movie_id, []).append(x.movie_id)
+    assert lists == {m: _nearest_movies(genres, m, (), 5) for m in genres}
+    assert asked == [220]  # sets, though 221 movies are seeds
