@@ -5,6 +5,7 @@ import random
 import re
 
 from reelflow.operators import audience, recommenders, similarity, vectors
+from reelflow.plans import models
 from tests import brute
 
 
@@ -116,6 +117,22 @@ def test_item_based_lists_store_no_pairs_of_genre_sets(spark, monkeypatch):
     assert max(stored) < 1000  # there are 30,000 pairs of sets that share a genre
 
 
+def test_a_trained_model_is_stored_once(spark, monkeypatch):
+    m = spark.range(1200).selectExpr("id % 40 AS user_id", "concat('m', id % 30) AS movie_id", "array('Drama') AS genres",
+                                     "5 AS rating", "id AS ts", "0 AS kafka_partition", "id AS seq")
+    stored = []
+
+    def counted(df, store=models.cut_lineage):
+        stored.append(df.columns)
+        return store(df)
+
+    for module in (models, similarity):
+        monkeypatch.setattr(module, "cut_lineage", counted)
+    users, items = models.fit_similarity(m)
+    assert users.count() > 0 and items.count() == 30 * 29
+    assert stored and not [c for c in stored if "neighbor_id" in c]  # pairs far outnumber ratings
+
+
 def test_seeds_of_one_genre_set_share_a_ranking(spark, monkeypatch):
     genres, features = _movies_of_many_sets(spark)
     r = spark.createDataFrame([(u, m, 1) for u, m in enumerate(sorted(genres))], "user_id bigint, movie_id string, rating int")
