@@ -3,6 +3,10 @@
 import itertools
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
 
 from reelflow.operators import audience, recommenders, similarity, vectors
 from reelflow.plans import models
@@ -56,6 +60,22 @@ def test_lists_are_the_same_without_a_stored_similarity_table(spark):
         assert found and found == sorted(map(tuple, recommend(r, sims, 8).collect()))
 
 
+def test_offers_take_little_space(spark):
+    entries = spark.range(12_000).selectExpr(
+        "id % 1000 AS id", "(id % 1000 * 7 + pow(id div 1000, 2)) % 97 AS dim", "5 AS weight", "sqrt(300D) AS norm",
+        "true AS offered").withColumn("dim", F.col("dim").cast("long"))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = size()
+    found, _ = vectors.offers(entries, 20, False, True)
+    after = size()
+    assert after > before
+    assert after - before < 8 * found.count()  # an offer is four long numbers
+
+
 def test_shared_audiences_without_shuffling_pairs(spark):
     watched = {"a": {1, 2, 3}, "b": {1, 2}, "c": {3}, "d": {1, 2, 4, 5}}
     df = spark.createDataFrame([(u, m) for m, users in watched.items() for u in users],
